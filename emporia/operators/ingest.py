@@ -57,24 +57,25 @@ def quarantine_logs(posts: DataFrame) -> DataFrame:
             .select("post_id", "received_at", reason.alias("reason"), "body"))
 
 
-def _typed_logs(posts: DataFrame, topic: str, fields: list[tuple[str, str]]) -> DataFrame:
+def _typed_logs(posts: DataFrame, topic: str, fields: list[tuple[str, str]], keep: list[str]) -> DataFrame:
     schema = ", ".join(f"`{key}` string" for key, _ in fields)
-    ms = F.unix_millis("received_at")
-    routed = stamp_posts(posts).where(F.col("well_formed") & (F.col("topic") == topic))
-    parsed = routed.select("post_id", F.from_json("body", schema).alias("j"), ms.alias("ts"))
+    routed = posts.where(F.coalesce(is_json_object(F.col("body")), F.lit(False))
+                         & ((F.col("body").contains(LAUNCH_TOPIC)) == F.lit(topic == LAUNCH_TOPIC)))
+    parsed = routed.select("post_id", *keep, F.from_json("body", schema).alias("j"),
+                           F.unix_millis("received_at").alias("ts"))
     return parsed.select(
         "post_id", *[F.col("j")[key].alias(name) for key, name in fields],
-        "ts", utc_date(F.col("ts")).alias("log_date"), utc_hour(F.col("ts")).alias("log_hour"))
+        "ts", utc_date(F.col("ts")).alias("log_date"), utc_hour(F.col("ts")).alias("log_hour"), *keep)
 
 
-def launch_logs(posts: DataFrame) -> DataFrame:
-    """Typed launch records, one per post routed to the launch topic."""
-    return _typed_logs(posts, LAUNCH_TOPIC, LAUNCH_FIELDS)
+def launch_logs(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed launch records, one per post routed to the launch topic; ``keep`` carries post columns."""
+    return _typed_logs(posts, LAUNCH_TOPIC, LAUNCH_FIELDS, keep or [])
 
 
-def event_logs(posts: DataFrame) -> DataFrame:
-    """Typed action records, one per post routed to the action topic."""
-    return _typed_logs(posts, ACTION_TOPIC, ACTION_FIELDS)
+def event_logs(posts: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed action records, one per post routed to the action topic; ``keep`` carries post columns."""
+    return _typed_logs(posts, ACTION_TOPIC, ACTION_FIELDS, keep or [])
 
 
 def route_by_log_type(body_json: DataFrame) -> DataFrame:
@@ -134,13 +135,15 @@ def flatten_rows(entries: DataFrame, extra: list[str] | None = None) -> DataFram
                           F.posexplode("rows").alias("row_index", "row"))
 
 
-def cdc_records(entries: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def cdc_records(entries: DataFrame, extra: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """Kept change-feed rows as flat records: log_pos, row_index, topic, arrival_time, image map.
 
     Filtering happens before de-duplication so only routed entries are shuffled.
+    A stream passes ``dedupe=False`` and removes redeliveries with watermarked
+    state or a keyed sink instead.
     """
     kept = entries.where(kept_entry() & (F.size("rows") > 0))
-    rows = flatten_rows(distinct_entries(kept), extra)
+    rows = flatten_rows(distinct_entries(kept) if dedupe else kept, extra)
     return rows.select("log_pos", F.col("row_index").cast("int").alias("row_index"),
                        F.col("table_name").alias("topic"), F.col("executed_at").alias("arrival_time"),
                        after_map(F.col("row.after")).alias("image"), *(extra or []))

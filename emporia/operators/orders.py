@@ -33,12 +33,12 @@ def _as_date(day) -> _dt.date:
     return day if isinstance(day, _dt.date) else _dt.date.fromisoformat(str(day))
 
 
-def order_images(entries: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def order_images(entries: DataFrame, extra: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """Inserted order rows of kept entries: log_pos, row_index, arrival_time and the image map.
 
     ``extra`` entry columns are carried along.
     """
-    records = ingest.cdc_records(entries, extra)
+    records = ingest.cdc_records(entries, extra, dedupe)
     return records.where(F.col("topic") == "order_info").select(
         "log_pos", "row_index", "arrival_time", "image", *(extra or []))
 
@@ -75,10 +75,16 @@ def typed_orders(images: DataFrame) -> DataFrame:
                                             "log_pos", "row_index", *carried)
 
 
-def latest_per_key(rows: DataFrame, key: list[str], order: list[str], columns: list[str]) -> DataFrame:
-    """One row per key: the row with the largest ``order`` columns (partial aggregation first)."""
+def latest_per_key(rows: DataFrame, key: list[str], order: list[str], columns: list[str],
+                   smallest: bool = False) -> DataFrame:
+    """One row per key: the row with the largest (or ``smallest``) ``order`` columns.
+
+    A ``max``/``min`` of a struct aggregates partially before the shuffle, so
+    a key with a huge share of rows is reduced on the map side.
+    """
     rest = [c for c in columns if c not in key and c not in order]
-    best = F.max(F.struct(*order, *rest)).alias("best")
+    pick = F.min if smallest else F.max
+    best = pick(F.struct(*order, *rest)).alias("best")
     return rows.groupBy(*key).agg(best).select(*key, *[F.col(f"best.{c}").alias(c) for c in order + rest]) \
         .select(*columns)
 
@@ -89,9 +95,9 @@ def order_facts(images: DataFrame) -> DataFrame:
                           FACT_COLUMNS + ["row_index"]).select(*FACT_COLUMNS)
 
 
-def order_lines(entries: DataFrame) -> DataFrame:
+def order_lines(entries: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed order lines of kept entries, keeping each line's arrival time."""
-    records = ingest.cdc_records(entries).where(F.col("topic") == "order_detail")
+    records = ingest.cdc_records(entries, dedupe=dedupe).where(F.col("topic") == "order_detail")
     return records.select(
         "log_pos", "row_index", _field("id").alias("id"), _field("order_id").alias("order_id"),
         _field("sku_id").alias("sku_id"), _field("sku_name").alias("sku_name"), _field("img_url").alias("img_url"),

@@ -53,9 +53,10 @@ class KeyedStore:
     """A table kept as per-batch keyed writes plus compacted snapshots."""
 
     def __init__(self, spark: SparkSession, path: str, key: list[str], order: list[str], columns: list[str],
-                 partition_col: str):
+                 partition_col: str | None, smallest: bool = False):
         self.spark, self.path = spark, path.rstrip("/")
         self.key, self.order, self.columns, self.partition_col = key, order, columns, partition_col
+        self.smallest = smallest
 
     @property
     def batches_path(self) -> str:
@@ -64,8 +65,9 @@ class KeyedStore:
     def write_batch(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch; writing the same batch again replaces only its own folders."""
         rows = df.select(*self.columns).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        parts = [self.partition_col, "batch_id"] if self.partition_col else ["batch_id"]
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(self.partition_col, "batch_id").parquet(self.batches_path))
+         .partitionBy(*parts).parquet(self.batches_path))
 
     def _latest_snapshot(self) -> int | None:
         ids = [int(m.group(1)) for d in _list_dirs(self.spark, f"{self.path}/compacted")
@@ -101,7 +103,7 @@ class KeyedStore:
         rows = self._all_rows()
         if rows is None:
             return None
-        return latest_per_key(rows, self.key, self.order, self.columns)
+        return latest_per_key(rows, self.key, self.order, self.columns, self.smallest)
 
     def compact(self) -> int | None:
         """Write the reduced view up to the newest batch as a snapshot; returns that batch id."""

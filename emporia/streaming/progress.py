@@ -1,0 +1,36 @@
+"""Rows dropped by watermarks, collected from streaming progress events."""
+
+from __future__ import annotations
+
+from pyspark.sql.streaming import StreamingQueryListener
+
+
+class LateRowCounter(StreamingQueryListener):
+    """Adds up ``numRowsDroppedByWatermark`` of every stateful operator, per query id."""
+
+    def __init__(self):
+        self.dropped: dict[str, int] = {}
+
+    def onQueryStarted(self, event):
+        pass
+
+    def onQueryProgress(self, event):
+        progress = event.progress
+        n = sum(op.numRowsDroppedByWatermark for op in progress.stateOperators)
+        key = str(progress.id)
+        self.dropped[key] = self.dropped.get(key, 0) + n
+
+    def onQueryIdle(self, event):
+        pass
+
+    def onQueryTerminated(self, event):
+        pass
+
+
+def dropped_rows(spark, query) -> int:
+    """Rows the query dropped as too late, from its retained progress reports."""
+    total = 0
+    for p in query.recentProgress:
+        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
+            total += op["numRowsDroppedByWatermark"] if isinstance(op, dict) else op.numRowsDroppedByWatermark
+    return total
