@@ -8,9 +8,28 @@ TABLES = ("log_posts", "binlog_entries", "user_info", "sku_info", "base_province
           "search_dictionary", "search_requests")
 
 
+# Tables whose rows carry JSON or nested change images: parsing them is the
+# CPU-heavy part of most jobs, so their scans are spread over all cores.
+PARSED_TABLES = ("log_posts", "binlog_entries")
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table from ``base_dir``; filters and projections push into the scan."""
-    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    return spread(df) if name in PARSED_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least as many partitions as the cluster has cores.
+
+    A large table is read as many splits and is returned unchanged; a small
+    one (a single file of few row groups) is spread round-robin so that the
+    parsing that follows uses every core.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
