@@ -45,7 +45,8 @@ class FileOrderStager:
         rows = file_order(self.source)
         total = rows.count()
         width = max(1, -(-total // chunks))
-        self.rows = rows.withColumn("_chunk", F.floor(F.col("_file_pos") / F.lit(width)).cast("int"))
+        # Kept while chunks are written, so each chunk does not re-read the table.
+        self.rows = rows.withColumn("_chunk", F.floor(F.col("_file_pos") / F.lit(width)).cast("int")).persist()
 
     @property
     def schema(self):
@@ -60,6 +61,9 @@ class FileOrderStager:
             (self.rows.where(F.col("_chunk") == c).orderBy("_file_pos").drop("_chunk", "_file_pos")
              .coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/c{c:05d}"))
 
+    def release(self) -> None:
+        self.rows.unpersist()
+
 
 def chunk_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:
     """The staged chunks of ``folder`` as a stream, oldest file first, ``files_per_trigger`` per batch."""
