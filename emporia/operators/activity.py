@@ -113,6 +113,19 @@ def new_devices(dau: DataFrame, day) -> DataFrame:
         .select(F.lit(d).alias("log_date"), "new_mid")
 
 
+def first_seen(dau: DataFrame) -> DataFrame:
+    """Each device's first day over the given history: one row per device."""
+    return (dau.where(F.col("mid").isNotNull()).groupBy("mid")
+            .agg(F.min("log_date").alias("first_day")))
+
+
+def new_devices_from_first_seen(firsts: DataFrame, day) -> DataFrame:
+    """Devices whose first day is ``day``, from a first-seen table; one row."""
+    d = _as_date(day)
+    return firsts.where(F.col("first_day") == F.lit(d)).agg(F.count(F.lit(1)).alias("new_mid")) \
+        .select(F.lit(d).alias("log_date"), "new_mid")
+
+
 def dau_approx(launches: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct devices per day (HyperLogLog++), for very large launch volumes."""
     return (launches.where(F.col("mid").isNotNull()).groupBy("log_date")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from emporia.session import shared_dir
+
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -19,6 +21,7 @@ def with_global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank",
     ``order`` must be a total order for ranks to be reproducible.
     """
     spark = df.sparkSession
+    shared_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     counts = ordered.groupBy(F.spark_partition_id().alias("pid")).count().collect()

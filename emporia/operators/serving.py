@@ -17,12 +17,18 @@ METRICS = ("dau", "order_amount")
 TOTAL_NAMES = [("dau", "新增日活"), ("new_mid", "新增设备"), ("order_amount", "新增交易额")]
 
 
-def realtime_totals(dau: DataFrame, facts: DataFrame, day) -> DataFrame:
-    """Three rows (id, name, value): daily active devices, new devices and order amount."""
+def realtime_totals(dau: DataFrame, facts: DataFrame, day, new: DataFrame | None = None) -> DataFrame:
+    """Three rows (id, name, value): daily active devices, new devices and order amount.
+
+    ``new`` is the day's new-device count when already known (for example from
+    a first-seen table); otherwise it is derived from ``dau``, which must then
+    hold the history up to the day.
+    """
     names = dict(TOTAL_NAMES)
+    new = new if new is not None else activity.new_devices(dau, day)
     parts = [
         activity.dau_total(dau, day).select(F.lit("dau").alias("id"), F.col("dau").cast(AMOUNT).alias("value")),
-        activity.new_devices(dau, day).select(F.lit("new_mid").alias("id"), F.col("new_mid").cast(AMOUNT).alias("value")),
+        new.select(F.lit("new_mid").alias("id"), F.col("new_mid").cast(AMOUNT).alias("value")),
         orders.order_amount_total(facts, day).select(F.lit("order_amount").alias("id"),
                                                      F.col("order_amount").cast(AMOUNT).alias("value")),
     ]

@@ -43,11 +43,21 @@ def dau_table_path(spark: SparkSession, base_dir: str) -> str:
     return f"{workspace(spark, base_dir)}/daily_active_devices"
 
 
+def first_seen_path(dau_path: str) -> str:
+    return f"{dau_path.rstrip('/')}_first_seen"
+
+
 def build_daily_active_devices(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
-    """Write the daily active device table partitioned by log_date; returns it as written."""
+    """Write the daily active device table partitioned by log_date; returns it as written.
+
+    Also writes each device's first day (partitioned by that day), so new
+    devices of a day are one partition read instead of a history scan.
+    """
     table = activity.first_launch_per_device(launches(spark, base_dir))
     write_table(table, path, "log_date")
-    return spark.read.parquet(path).select(*activity.DAU_COLUMNS)
+    stored = spark.read.parquet(path)
+    write_table(activity.first_seen(stored), first_seen_path(path), "first_day")
+    return stored.select(*activity.DAU_COLUMNS)
 
 
 def daily_active_devices(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,8 +103,12 @@ def dau_today_vs_yesterday(spark: SparkSession, base_dir: str, day=DEFAULT_DAY)
     return activity.dau_today_vs_yesterday(dau_rows(spark, base_dir, d - _dt.timedelta(days=1), d), d)
 
 
-def new_devices(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> DataFrame:
+def new_devices(spark: SparkSession, base_dir: str, day=DEFAULT_DAY, stored: str | None = None) -> DataFrame:
+    """New devices of a day: from the stored first-seen table when it exists, else from the history."""
     d = _day(day)
+    firsts = first_seen_path(stored or dau_table_path(spark, base_dir))
+    if stored_table_ready(spark, firsts):
+        return activity.new_devices_from_first_seen(spark.read.parquet(firsts), d)
     return activity.new_devices(dau_rows(spark, base_dir, None, d), d)
 
 

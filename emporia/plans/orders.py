@@ -11,7 +11,7 @@ from emporia import DEFAULT_DAY
 from emporia.operators import ingest, orders, serving
 from emporia.operators.ranking import _ROW_BITS
 from emporia.plans import activity as activity_jobs
-from emporia.session import workspace
+from emporia.session import shared_dir, workspace
 from emporia.sources.store import KeyedStore, VersionedTable, write_table
 from emporia.sources.tables import read_table, stored_table_ready
 
@@ -30,9 +30,10 @@ def facts_path(spark: SparkSession, base_dir: str) -> str:
 
 def build_order_facts(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
     """Write the fact table partitioned by create_date and the quarantine; returns the facts as written."""
-    imgs = images(spark, base_dir)
+    imgs = images(spark, base_dir).persist()
     write_table(orders.order_facts(imgs), f"{path}/table", "create_date")
     write_table(orders.order_rejects(imgs), f"{path}/rejects")
+    imgs.unpersist()
     return spark.read.parquet(f"{path}/table").select(*orders.FACT_COLUMNS)
 
 
@@ -94,6 +95,7 @@ def entry_blocks(entries: DataFrame, block_size: int) -> DataFrame:
     checkpointed, and only one count per partition reaches the driver.
     """
     spark = entries.sparkSession
+    shared_dir(spark)
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = ingest.distinct_entries(entries)
     ordered = distinct.repartitionByRange(n, "log_pos").sortWithinPartitions("log_pos").checkpoint(eager=True)
@@ -148,7 +150,8 @@ def sales_by_province(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> Da
 
 def realtime_totals(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> DataFrame:
     d = _day(day)
-    return serving.realtime_totals(activity_jobs.dau_rows(spark, base_dir, None, d), facts(spark, base_dir), d)
+    return serving.realtime_totals(activity_jobs.dau_rows(spark, base_dir, d, d), facts(spark, base_dir), d,
+                                   activity_jobs.new_devices(spark, base_dir, d))
 
 
 def hourly_series_map(spark: SparkSession, base_dir: str, day=DEFAULT_DAY, metric: str = "dau") -> DataFrame:

@@ -45,10 +45,11 @@ def build_sale_detail(spark: SparkSession, base_dir: str, path: str) -> DataFram
 
     Returns the table as written.
     """
-    p = pairs(spark, base_dir)
+    p = pairs(spark, base_dir).persist()
     users = read_table(spark, base_dir, "user_info")
     write_table(sales.sale_rows(p, users), f"{path}/table", "dt")
     write_table(sales.dropped_for_unknown_users(p, users), f"{path}/dropped_for_unknown_users")
+    p.unpersist()
     return spark.read.parquet(f"{path}/table").select(*sales.SALE_COLUMNS)
 
 
