@@ -38,7 +38,11 @@ def order_images(entries: DataFrame, extra: list[str] | None = None, dedupe: boo
 
     ``extra`` entry columns are carried along.
     """
-    records = ingest.cdc_records(entries, extra, dedupe)
+    return order_images_from(ingest.cdc_records(entries, extra, dedupe), extra)
+
+
+def order_images_from(records: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Order images out of flattened change-feed records (see ``ingest.cdc_records``)."""
     return records.where(F.col("topic") == "order_info").select(
         "log_pos", "row_index", "arrival_time", "image", *(extra or []))
 
@@ -97,8 +101,12 @@ def order_facts(images: DataFrame) -> DataFrame:
 
 def order_lines(entries: DataFrame, dedupe: bool = True) -> DataFrame:
     """Typed order lines of kept entries, keeping each line's arrival time."""
-    records = ingest.cdc_records(entries, dedupe=dedupe).where(F.col("topic") == "order_detail")
-    return records.select(
+    return order_lines_from(ingest.cdc_records(entries, dedupe=dedupe))
+
+
+def order_lines_from(records: DataFrame) -> DataFrame:
+    """Typed order lines out of flattened change-feed records."""
+    return records.where(F.col("topic") == "order_detail").select(
         "log_pos", "row_index", _field("id").alias("id"), _field("order_id").alias("order_id"),
         _field("sku_id").alias("sku_id"), _field("sku_name").alias("sku_name"), _field("img_url").alias("img_url"),
         plain_decimal(_field("order_price")).alias("order_price"), _field("sku_num").alias("sku_num"),

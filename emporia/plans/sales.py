@@ -12,9 +12,11 @@ from emporia.sources.tables import read_table, stored_table_ready
 
 
 def order_and_line_arrivals(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
-    entries = read_table(spark, base_dir, "binlog_entries")
-    return (sales.order_arrivals(orders.order_images(entries)),
-            sales.line_arrivals(orders.order_lines(entries)))
+    """Both sides of the pairing, from one flattening of the change feed (its exchange is reused)."""
+    from emporia.operators import ingest
+    records = ingest.cdc_records(read_table(spark, base_dir, "binlog_entries"))
+    return (sales.order_arrivals(orders.order_images_from(records)),
+            sales.line_arrivals(orders.order_lines_from(records)))
 
 
 def pairs(spark: SparkSession, base_dir: str) -> DataFrame:
