@@ -217,3 +217,33 @@ def search_requests_answer(requests: DataFrame, sales: DataFrame, dictionary: Da
 __all__ = ["age_band_distribution", "facet_share", "gender_distribution", "keyword_search_hits", "search_page",
            "search_requests_answer", "search_total", "terms_facet", "tokenize_product_names", "top_k_terms",
 ]
+
+
+# Titles of the two facets in the search response: gender distribution, age distribution.
+GENDER_TITLE = "用户性别分布"
+AGE_TITLE = "用户年龄分布"
+
+
+def sale_search_report(sales: DataFrame, dictionary: DataFrame, day, keyword: str | None, page: int = 1,
+                       size: int = 10) -> DataFrame:
+    """The whole search response as one row: total, both facets (gender first) and one page of hits.
+
+    Every part is a small aggregate (a count, at most five facet buckets, one
+    page of rows) evaluated as a scalar subquery, so nothing is cross-joined
+    and no unbounded list is collected.
+    """
+    hits = keyword_search_hits(sales, dictionary, day, keyword, ranked=False)
+    gender = gender_distribution(hits).agg(
+        F.transform(F.sort_array(F.collect_list(F.struct((-F.col("value")).alias("k"), "gender", "name", "value"))),
+                    lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value"))).alias("o")).scalar()
+    age_rows = age_band_distribution(hits).withColumn(
+        "k", F.when(F.col("name") == AGE_BANDS[0][0], 0).when(F.col("name") == AGE_BANDS[1][0], 1).otherwise(2))
+    age = age_rows.agg(F.transform(F.sort_array(F.collect_list(F.struct("k", "name", "value"))),
+                                   lambda x: F.struct(x["name"].alias("name"), x["value"].alias("value"))).alias("o")).scalar()
+    page_rows = search_page(sales, dictionary, day, keyword, page, size)
+    detail = page_rows.agg(F.transform(F.sort_array(F.collect_list(F.struct("rank", *SALE_COLUMNS))),
+                                       lambda x: F.struct(*[x[c].alias(c) for c in SALE_COLUMNS])).alias("d")).scalar()
+    total = hits.agg(F.count(F.lit(1)).alias("total"))
+    stats = F.array(F.struct(F.lit(GENDER_TITLE).alias("title"), gender.alias("options")),
+                    F.struct(F.lit(AGE_TITLE).alias("title"), age.alias("options")))
+    return total.select("total", stats.alias("stats"), detail.alias("detail"))

@@ -65,3 +65,9 @@ def facet_share(spark: SparkSession, base_dir: str, day=DEFAULT_DAY, keyword=DEF
 def search_requests_answer(spark: SparkSession, base_dir: str) -> DataFrame:
     s, d = _inputs(spark, base_dir)
     return search.search_requests_answer(read_table(spark, base_dir, "search_requests"), s, d)
+
+
+def sale_search_report(spark: SparkSession, base_dir: str, day=DEFAULT_DAY, keyword=DEFAULT_KEYWORD, page: int = 1,
+                       size: int = 10) -> DataFrame:
+    s, d = _inputs(spark, base_dir)
+    return search.sale_search_report(s, d, day, keyword, page, size)

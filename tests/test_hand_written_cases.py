@@ -192,3 +192,13 @@ def test_an_empty_day_serves_zeros(spark):
     assert m.today == {} and m.yesterday == {}
     with pytest.raises(ValueError):
         serving.hourly_series_map("new_mid", "2030-01-01", dau=dau)
+
+
+def test_search_report_holds_total_facets_and_one_page(spark):
+    words = spark.createDataFrame([], "word string")
+    s = _sales_rows(spark, 12)
+    r = search.sale_search_report(s, words, "2024-06-07", "手机", 3, 5).first()
+    assert r.total == 12 and len(r.detail) == 2
+    assert [st.title for st in r.stats] == [search.GENDER_TITLE, search.AGE_TITLE]
+    assert [(o.name, o.value) for o in r.stats[0].options] == [("男", 12)]
+    assert sum(o.value for o in r.stats[1].options) == 12
