@@ -103,3 +103,11 @@ UNION ALL
 SELECT 'redelivered', CAST(count(*) - count(DISTINCT log_pos) AS BIGINT) FROM binlog_entries
 HAVING count(*) - count(DISTINCT log_pos) > 0
 """
+
+# Kept change-feed rows with their raw after lists (the flattened value must equal each list as a map).
+CDC_INGEST_SQL = f"""
+WITH {KEPT_ROWS_CTE}
+SELECT log_pos, CAST(row_index AS INTEGER) AS row_index, table_name AS topic, executed_at AS arrival_time,
+       r.after AS after_list
+FROM flat
+"""

@@ -72,13 +72,6 @@ SELECT log_pos, {_field('id')} AS id, {_field('order_id')} AS order_id, {_field(
 FROM lines
 """
 
-CDC_INGEST_SQL = f"""
-WITH {KEPT_ROWS_CTE}
-SELECT log_pos, CAST(row_index AS INTEGER) AS row_index, table_name AS topic, executed_at AS arrival_time,
-       r.after AS after_list
-FROM flat
-"""
-
 ORDER_CURRENT_STATE_SQL = f"""
 WITH entries AS (SELECT DISTINCT ON (log_pos) * FROM binlog_entries),
 kept AS (
