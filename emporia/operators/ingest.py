@@ -25,6 +25,16 @@ ROW_ENTRY = "ROWDATA"
 ROUTED_TABLES = ("order_info", "order_detail")
 
 
+def parse_once(df: DataFrame, keep: list[str], **parsed) -> DataFrame:
+    """Add the ``parsed`` columns, each computed exactly once per row.
+
+    They are produced by a generator (``inline`` of a one-element array), so
+    later filters on them stay above it instead of being pushed down as
+    copies of the parsing expressions.
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(*[c.alias(n) for n, c in parsed.items()]))))
+
+
 def stamp_posts(posts: DataFrame) -> DataFrame:
     """Stamp and route received posts; keeps malformed ones, flagged by ``well_formed``.
 
@@ -34,12 +44,12 @@ def stamp_posts(posts: DataFrame) -> DataFrame:
     """
     ms = F.unix_millis("received_at")
     ok = is_json_object(F.col("body"))
-    return posts.select(
-        "post_id", "received_at", "body",
-        utc_date(ms).alias("log_date"),
-        F.when(F.col("body").contains(LAUNCH_TOPIC), F.lit(LAUNCH_TOPIC)).otherwise(F.lit(ACTION_TOPIC)).alias("topic"),
-        F.when(ok, stamp_receive_time(F.col("body"), ms)).alias("value"),
-        F.coalesce(ok, F.lit(False)).alias("well_formed"),
+    return parse_once(
+        posts, ["post_id", "received_at", "body"],
+        log_date=utc_date(ms),
+        topic=F.when(F.col("body").contains(LAUNCH_TOPIC), F.lit(LAUNCH_TOPIC)).otherwise(F.lit(ACTION_TOPIC)),
+        value=F.when(ok, stamp_receive_time(F.col("body"), ms)),
+        well_formed=F.coalesce(ok, F.lit(False)),
     )
 
 
@@ -59,10 +69,10 @@ def quarantine_logs(posts: DataFrame) -> DataFrame:
 
 def _typed_logs(posts: DataFrame, topic: str, fields: list[tuple[str, str]], keep: list[str]) -> DataFrame:
     schema = ", ".join(f"`{key}` string" for key, _ in fields)
-    routed = posts.where(F.coalesce(is_json_object(F.col("body")), F.lit(False))
-                         & ((F.col("body").contains(LAUNCH_TOPIC)) == F.lit(topic == LAUNCH_TOPIC)))
-    parsed = routed.select("post_id", *keep, F.from_json("body", schema).alias("j"),
-                           F.unix_millis("received_at").alias("ts"))
+    routed = posts.where(F.col("body").contains(LAUNCH_TOPIC) == F.lit(topic == LAUNCH_TOPIC))
+    parsed = parse_once(routed, ["post_id", *keep],
+                        ok=F.coalesce(is_json_object(F.col("body")), F.lit(False)),
+                        j=F.from_json("body", schema), ts=F.unix_millis("received_at")).where("ok")
     return parsed.select(
         "post_id", *[F.col("j")[key].alias(name) for key, name in fields],
         "ts", utc_date(F.col("ts")).alias("log_date"), utc_hour(F.col("ts")).alias("log_hour"), *keep)
@@ -86,9 +96,10 @@ def route_by_log_type(body_json: DataFrame) -> DataFrame:
 
 def misrouted_logs(posts: DataFrame) -> DataFrame:
     """Well-formed posts whose text routing disagrees with routing by ``logType``."""
-    routed = stamp_posts(posts).where("well_formed")
-    parsed = routed.select("post_id", F.col("topic").alias("text_topic"),
-                           F.from_json("body", "`mid` string, `logType` string").alias("j"))
+    text_topic = F.when(F.col("body").contains(LAUNCH_TOPIC), F.lit(LAUNCH_TOPIC)).otherwise(F.lit(ACTION_TOPIC))
+    parsed = parse_once(posts, ["post_id"], ok=F.coalesce(is_json_object(F.col("body")), F.lit(False)),
+                        text_topic=text_topic,
+                        j=F.from_json("body", "`mid` string, `logType` string")).where("ok")
     typed = route_by_log_type(parsed.select("post_id", "text_topic", F.col("j.mid").alias("mid"),
                                             F.col("j.logType").alias("log_type")))
     return (typed.where(F.col("text_topic") != F.col("type_topic"))
