@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 _ROW_BITS = 33
 
 
-def file_order(df: DataFrame) -> DataFrame:
-    """Add ``_file_pos``: each row's 0-based position in file order.
+def file_order(df: DataFrame) -> tuple[DataFrame, int]:
+    """Add ``_file_pos``: each row's 0-based position in file order; also returns the row count.
 
     Read right after the scan, ``monotonically_increasing_id`` follows the
     file order inside each scan partition; one count per partition gives the
@@ -27,9 +27,9 @@ def file_order(df: DataFrame) -> DataFrame:
         offsets += [F.lit(row["_pid"]), F.lit(running)]
         running += row["count"]
     if not offsets:
-        return tagged.withColumn("_file_pos", F.lit(0).cast("bigint")).drop("_pid", "_mono")
+        return tagged.withColumn("_file_pos", F.lit(0).cast("bigint")).drop("_pid", "_mono"), 0
     local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), _ROW_BITS)
-    return tagged.withColumn("_file_pos", F.create_map(*offsets)[F.col("_pid")] + local).drop("_pid", "_mono")
+    return tagged.withColumn("_file_pos", F.create_map(*offsets)[F.col("_pid")] + local).drop("_pid", "_mono"), running
 
 
 class FileOrderStager:
@@ -42,8 +42,7 @@ class FileOrderStager:
     def __init__(self, spark: SparkSession, source_path: str, folder: str, chunks: int):
         self.spark, self.folder, self.chunks = spark, folder.rstrip("/"), chunks
         self.source = spark.read.parquet(source_path)
-        rows = file_order(self.source)
-        total = rows.count()
+        rows, total = file_order(self.source)
         width = max(1, -(-total // chunks))
         # Kept while chunks are written, so each chunk does not re-read the table.
         self.rows = rows.withColumn("_chunk", F.floor(F.col("_file_pos") / F.lit(width)).cast("int")).persist()
