@@ -10,8 +10,19 @@ _WHOLE_NUMBER = r"^[+-]?[0-9]+$"
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object (empty, cut-off or non-object text is not)."""
-    return F.json_object_keys(body).isNotNull()
+    """True when the text parses as a JSON object with distinct member names.
+
+    Empty, cut-off and non-object text is not one; an object naming a member
+    twice is refused too, since its value would be ambiguous.
+    """
+    keys = F.json_object_keys(body)
+    return keys.isNotNull() & (F.size(keys) == F.size(F.array_distinct(keys)))
+
+
+def has_repeated_keys(body: Column) -> Column:
+    """True for a JSON object that names some member more than once."""
+    keys = F.json_object_keys(body)
+    return keys.isNotNull() & (F.size(keys) != F.size(F.array_distinct(keys)))
 
 
 def stamp_receive_time(body: Column, received_millis: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from emporia.functions.parsing import after_map, is_json_object, stamp_receive_time
+from emporia.functions.parsing import after_map, has_repeated_keys, is_json_object, stamp_receive_time
 from emporia.functions.time import utc_date, utc_hour
 
 LAUNCH_TOPIC = "startup"
@@ -61,8 +61,9 @@ def ingest_logs(posts: DataFrame) -> DataFrame:
 
 def quarantine_logs(posts: DataFrame) -> DataFrame:
     """Posts that are not JSON objects, with the reason."""
-    reason = F.when(F.col("body").isNull() | (F.trim("body") == ""), F.lit("empty_body")) \
-        .otherwise(F.lit("not_json_object"))
+    reason = (F.when(F.col("body").isNull() | (F.trim("body") == ""), F.lit("empty_body"))
+              .when(F.coalesce(has_repeated_keys(F.col("body")), F.lit(False)), F.lit("duplicate_keys"))
+              .otherwise(F.lit("not_json_object")))
     return (posts.where(~F.coalesce(is_json_object(F.col("body")), F.lit(False)))
             .select("post_id", "received_at", reason.alias("reason"), "body"))
 

@@ -202,3 +202,9 @@ def test_search_report_holds_total_facets_and_one_page(spark):
     assert [st.title for st in r.stats] == [search.GENDER_TITLE, search.AGE_TITLE]
     assert [(o.name, o.value) for o in r.stats[0].options] == [("男", 12)]
     assert sum(o.value for o in r.stats[1].options) == 12
+
+
+def test_a_body_naming_a_member_twice_is_quarantined_not_fatal(spark):
+    p = posts(spark, [(1, 1, '{"mid":"a","mid":"b","logType":"startup"}'), (2, 2, launch("m"))])
+    assert [r.post_id for r in ingest.ingest_logs(p).collect()] == [2]
+    assert [r.reason for r in ingest.quarantine_logs(p).collect()] == ["duplicate_keys"]
