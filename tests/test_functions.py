@@ -1,4 +1,4 @@
-"""Column functions on hand-written values."""
+"""Column functions on hand-written values (names and phone numbers are made up for the tests)."""
 
 from __future__ import annotations
 
