@@ -124,12 +124,18 @@ def write_fact_batches(entries: DataFrame, store: KeyedStore, block_size: int =
      .parquet(store.batches_path))
 
 
-def order_table_compaction(spark: SparkSession, base_dir: str, block_size: int = 1000) -> DataFrame:
-    """Write per-block fact batches, compact them into a snapshot and return the compacted table."""
-    store = fact_store(spark, f"{workspace(spark, base_dir)}/order_fact_batches")
+def order_table_compaction(spark: SparkSession, base_dir: str, block_size: int = 1000, open_from=None) -> DataFrame:
+    """Write per-block fact batches, compact the closed days and return the table a reader sees.
+
+    Days before ``open_from`` are closed; by default every day but the newest
+    one that has orders.
+    """
+    store = fact_store(spark, f"{workspace(spark, base_dir)}/order_fact_batches-{block_size}")
     write_fact_batches(read_table(spark, base_dir, "binlog_entries"), store, block_size)
-    upto = store.compact()
-    return spark.read.parquet(f"{store.path}/compacted/upto={upto}").select(*orders.FACT_COLUMNS)
+    if open_from is None:
+        open_from = spark.read.parquet(store.batches_path).agg(F.max("create_date")).first()[0]
+    store.compact(open_from)
+    return store.read().select(*orders.FACT_COLUMNS)
 
 
 def order_amount_total(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> DataFrame:

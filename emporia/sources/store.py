@@ -69,26 +69,32 @@ class KeyedStore:
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*parts).parquet(self.batches_path))
 
-    def _latest_snapshot(self) -> int | None:
-        ids = [int(m.group(1)) for d in _list_dirs(self.spark, f"{self.path}/compacted")
-               if (m := re.fullmatch(r"upto=(\d+)", d)) and stored_table_ready(self.spark, f"{self.path}/compacted/{d}")]
-        return max(ids) if ids else None
-
-    def _batch_rows(self, after: int | None) -> DataFrame | None:
+    def _latest_snapshot(self) -> tuple[int, str | None, str] | None:
+        """(batch id covered, first open day or None, folder) of the newest complete snapshot."""
+        found = []
+        for d in _list_dirs(self.spark, f"{self.path}/compacted"):
+            m = re.fullmatch(r"upto=(\d+)(?:_open=(\d{4}-\d{2}-\d{2}))?", d)
+            if m and stored_table_ready(self.spark, f"{self.path}/compacted/{d}"):
+                found.append((int(m.group(1)), m.group(2), f"{self.path}/compacted/{d}"))
+        return max(found) if found else None
+
+    def _batch_rows(self) -> DataFrame | None:
         if not _list_dirs(self.spark, self.batches_path):
             return None
-        rows = self.spark.read.parquet(self.batches_path)
-        if after is not None:
-            rows = rows.where(F.col("batch_id") > F.lit(after))
-        return rows
+        return self.spark.read.parquet(self.batches_path)
 
     def _all_rows(self) -> DataFrame | None:
         snap = self._latest_snapshot()
+        batches = self._batch_rows()
         parts = []
         if snap is not None:
-            parts.append(self.spark.read.parquet(f"{self.path}/compacted/upto={snap}")
-                         .select(*self.columns))
-        batches = self._batch_rows(snap)
+            upto, open_day, folder = snap
+            parts.append(self.spark.read.parquet(folder).select(*self.columns))
+            if batches is not None:
+                live = F.col("batch_id") > F.lit(upto)
+                if open_day is not None:
+                    live = live | (F.col(self.partition_col) >= F.lit(open_day).cast("date"))
+                batches = batches.where(live)
         if batches is not None:
             parts.append(batches.select(*self.columns))
         if not parts:
@@ -99,20 +105,29 @@ class KeyedStore:
         return out
 
     def read(self) -> DataFrame | None:
-        """One row per key: the row with the largest order columns over snapshot and later batches."""
+        """One row per key: the row with the largest order columns over snapshot and live batches."""
         rows = self._all_rows()
         if rows is None:
             return None
         return latest_per_key(rows, self.key, self.order, self.columns, self.smallest)
 
-    def compact(self) -> int | None:
-        """Write the reduced view up to the newest batch as a snapshot; returns that batch id."""
-        batches = self._batch_rows(None)
+    def compact(self, open_from=None) -> int | None:
+        """Replace the batches of closed days (before ``open_from``; all days when None) by one snapshot.
+
+        The snapshot holds, per key, the winning row when it lies in a closed
+        day; batches of open days stay live, so later writes for them still
+        count. Returns the newest batch id the snapshot covers.
+        """
+        batches = self._batch_rows()
         if batches is None:
             return None
         upto = batches.agg(F.max("batch_id")).first()[0]
         reduced = self.read()
-        write_table(reduced, f"{self.path}/compacted/upto={upto}", self.partition_col)
+        name = f"upto={upto}"
+        if open_from is not None:
+            reduced = reduced.where(F.col(self.partition_col) < F.lit(str(open_from)).cast("date"))
+            name += f"_open={open_from}"
+        write_table(reduced, f"{self.path}/compacted/{name}", self.partition_col)
         return upto
 
 

@@ -121,3 +121,16 @@ def test_no_query_plan_runs_python_row_by_row(spark):
     for job in jobs:
         plan = job(spark, base)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
+
+
+def test_compacting_closed_days_keeps_later_writes_of_open_days(spark):
+    from emporia.operators import orders as ops
+    from emporia.sources.store import KeyedStore
+    from emporia.sources.tables import read_table
+    entries = read_table(spark, table_dir(BASE), "binlog_entries")
+    store = KeyedStore(spark, fresh(spark, "keyed"), ["id"], ["log_pos", "row_index"],
+                       ops.FACT_COLUMNS + ["row_index"], "create_date")
+    orders.write_fact_batches(entries, store, 500)
+    store.compact("2024-06-08")
+    expected = spark_rows(ops.order_facts(ops.order_images(entries)))
+    assert_same(spark_rows(store.read().select(*ops.FACT_COLUMNS)), expected, "closed-day compaction")
