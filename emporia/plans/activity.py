@@ -114,3 +114,11 @@ def new_devices(spark: SparkSession, base_dir: str, day=DEFAULT_DAY, stored: str
 
 def dau_approx(spark: SparkSession, base_dir: str) -> DataFrame:
     return activity.dau_approx(launches(spark, base_dir))
+
+
+def first_seen_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each device's first day with a launch: the stored first-seen table when it exists."""
+    path = first_seen_path(dau_table_path(spark, base_dir))
+    if stored_table_ready(spark, path):
+        return spark.read.parquet(path).select("mid", "first_day")
+    return activity.first_seen(dau_rows(spark, base_dir))

@@ -69,3 +69,5 @@ DAU_APPROX_EXACT_SQL = f"""
 WITH {DAU_CTE}
 SELECT log_date, CAST(count(*) AS DOUBLE) AS approx_dau FROM dau GROUP BY log_date
 """
+
+FIRST_SEEN_DEVICES_SQL = f"WITH {DAU_CTE} SELECT mid, min(log_date) AS first_day FROM dau GROUP BY mid"
