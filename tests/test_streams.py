@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from emporia.plans import activity, alerts, ingest, orders, sales
+from emporia.plans import activity, ingest, orders, sales
 from emporia.streaming import replays
 from tests.compare import assert_same, spark_rows
 from tests.conftest import table_dir
