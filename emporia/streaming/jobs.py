@@ -42,9 +42,10 @@ def start_log_ingest(posts: DataFrame, out_dir: str, checkpoint: str, trigger: d
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        records = ingest.ingest_logs(batch)
+        records = ingest.ingest_logs(batch).persist()
         _write_batch(records.select("value", "log_date"), f"{out}/archive", batch_id, ["log_date"], "text")
         _write_batch(records, f"{out}/topics", batch_id, ["topic"])
+        records.unpersist()
         _write_batch(ingest.quarantine_logs(batch), f"{out}/quarantine", batch_id, [])
         batch.unpersist()
 

@@ -134,3 +134,18 @@ def test_compacting_closed_days_keeps_later_writes_of_open_days(spark):
     store.compact("2024-06-08")
     expected = spark_rows(ops.order_facts(ops.order_images(entries)))
     assert_same(spark_rows(store.read().select(*ops.FACT_COLUMNS)), expected, "closed-day compaction")
+
+
+def test_replaying_a_batch_leaves_the_keyed_store_unchanged(spark):
+    from emporia.operators import orders as ops
+    from emporia.sources.store import KeyedStore
+    from emporia.sources.tables import read_table
+    images = ops.order_images(read_table(spark, table_dir(BASE), "binlog_entries"))
+    facts = ops.latest_per_key(ops.typed_orders(images), ["id"], ["log_pos", "row_index"],
+                               ops.FACT_COLUMNS + ["row_index"])
+    store = KeyedStore(spark, fresh(spark, "replay"), ["id"], ["log_pos", "row_index"],
+                       ops.FACT_COLUMNS + ["row_index"], "create_date")
+    store.write_batch(facts, 0)
+    once = spark_rows(spark.read.parquet(store.batches_path))
+    store.write_batch(facts, 0)
+    assert spark_rows(spark.read.parquet(store.batches_path)) == once
