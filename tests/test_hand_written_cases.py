@@ -208,3 +208,35 @@ def test_a_body_naming_a_member_twice_is_quarantined_not_fatal(spark):
     p = posts(spark, [(1, 1, '{"mid":"a","mid":"b","logType":"startup"}'), (2, 2, launch("m"))])
     assert [r.post_id for r in ingest.ingest_logs(p).collect()] == [2]
     assert [r.reason for r in ingest.quarantine_logs(p).collect()] == ["duplicate_keys"]
+
+
+def test_windows_across_hour_groups_equal_a_brute_force_fan_out(spark):
+    import random
+    rng = random.Random(7)
+    events = ["coupon", "coupon", "clickItem", "addCart", None]
+    rows, pid = [], 0
+    for mid in ("m1", "m2"):
+        for _ in range(300):
+            pid += 1
+            # made-up actions clustered around the 1-hour and 2-hour marks
+            sec = rng.choice([3600, 7200]) + rng.randint(-900, 900) + rng.random()
+            body = action(mid, rng.choice(["a", "b", "c", "d", None]), rng.choice(events), rng.randint(1, 5))
+            if body["eventId"] is None:
+                del body["eventId"]
+            rows.append((pid, sec, body))
+    ev = ingest.event_logs(posts(spark, rows))
+    got = alerts.device_activity_profile(ev)
+    acts = alerts.device_actions(ev)
+    coupon = F.col("event_id") == "coupon"
+    fanned = acts.withColumn("start", F.explode(F.sequence(F.col("pane") - F.lit(294000), F.col("pane"),
+                                                           F.lit(6000).cast("bigint"))))
+    brute = fanned.groupBy("mid", "start").agg(
+        F.sort_array(F.collect_set(F.when(coupon, F.col("uid")))).alias("coupon_uids"),
+        F.sort_array(F.collect_set(F.when(coupon, F.col("item_id")))).alias("coupon_items"),
+        F.count(F.lit(1)).alias("event_count"),
+        F.coalesce(F.bool_or(F.col("event_id") == "clickItem"), F.lit(False)).alias("clicked"))
+    brute = brute.select("mid", F.timestamp_millis("start").alias("window_start"),
+                         F.timestamp_millis(F.col("start") + 300000).alias("window_end"),
+                         "coupon_uids", "coupon_items", "event_count", "clicked")
+    assert got.count() == brute.count() > 0
+    assert got.exceptAll(brute).count() == 0 and brute.exceptAll(got).count() == 0
