@@ -8,13 +8,14 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC days and hours, adaptive re-planning
-# with skew splitting, and Arrow for the few pandas steps.
+# with skew splitting, checkpoint files removed once unreferenced, and a
+# state store that keeps large streaming state off the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
