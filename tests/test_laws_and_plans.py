@@ -149,3 +149,28 @@ def test_replaying_a_batch_leaves_the_keyed_store_unchanged(spark):
     once = spark_rows(spark.read.parquet(store.batches_path))
     store.write_batch(facts, 0)
     assert spark_rows(spark.read.parquet(store.batches_path)) == once
+
+
+def test_hourly_series_maps_hold_the_hourly_queries(spark):
+    import datetime as dt
+    base = table_dir(BASE)
+    day, before = dt.date(2024, 6, 7), dt.date(2024, 6, 6)
+    m = orders.hourly_series_map(spark, base, day, "dau").first()
+    assert {k: int(v) for k, v in m.today.items()} == {r.log_hour: r.dau for r in activity.dau_hourly(spark, base, day).collect()}
+    assert {k: int(v) for k, v in m.yesterday.items()} == {
+        r.log_hour: r.dau for r in activity.dau_hourly(spark, base, before).collect()}
+    m = orders.hourly_series_map(spark, base, day, "order_amount").first()
+    assert m.today == {r.create_hour: r.amount for r in orders.order_amount_hourly(spark, base, day).collect()}
+    assert m.metric == "order_amount"
+
+
+def test_search_report_agrees_with_its_parts(spark):
+    base = table_dir(BASE)
+    r = search.sale_search_report(spark, base).first()
+    assert r.total == search.search_total(spark, base).first().total
+    assert [(o.name, o.value) for o in r.stats[0].options] == [
+        (g.name, g.value) for g in search.gender_distribution(spark, base).orderBy(F.desc("value"), "gender").collect()]
+    ages = {a.name: a.value for a in search.age_band_distribution(spark, base).collect()}
+    assert {o.name: o.value for o in r.stats[1].options} == ages
+    page = [p.order_detail_id for p in search.search_page(spark, base).orderBy("rank").collect()]
+    assert [d.order_detail_id for d in r.detail] == page
