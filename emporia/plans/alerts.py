@@ -30,17 +30,17 @@ def alert_store(spark: SparkSession, path: str) -> KeyedStore:
     return KeyedStore(spark, path, ["alert_id"], ["ts"], alerts.ALERT_COLUMNS + ["alert_date"], "alert_date")
 
 
-def store_alerts(windows: DataFrame, store: KeyedStore, batch_id: int) -> None:
+def store_alerts(windows: DataFrame, store: KeyedStore, batch_id: int, replace_all: bool = False) -> None:
     """Throttle alert windows and write them to the store as one batch."""
     throttled = alerts.throttle_alerts(windows).withColumn("alert_date", utc_date(F.col("ts")))
-    store.write_batch(throttled, batch_id)
+    store.write_batch(throttled, batch_id, replace_all)
 
 
 def coupon_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Throttled alerts written to the keyed store and read back, one per device and minute."""
     store = alert_store(spark, f"{workspace(spark, base_dir)}/coupon_alerts")
     windows = alerts.coupon_alert_windows(_events(spark, base_dir))
-    store_alerts(windows, store, 0)
+    store_alerts(windows, store, 0, replace_all=True)
     stored = store.read()
     if stored is None:
         return alerts.throttle_alerts(windows.limit(0))

@@ -119,9 +119,7 @@ def write_fact_batches(entries: DataFrame, store: KeyedStore, block_size: int =
     typed = orders.typed_orders(orders.order_images(blocks, extra=["batch_id"]))
     per_block = orders.latest_per_key(typed, ["batch_id", "id"], ["log_pos", "row_index"],
                                       ["batch_id"] + orders.FACT_COLUMNS + ["row_index"])
-    (per_block.select(*store.columns, "batch_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(store.partition_col, "batch_id")
-     .parquet(store.batches_path))
+    store.write_batches(per_block, replace_all=True)
 
 
 def order_table_compaction(spark: SparkSession, base_dir: str, block_size: int = 1000, open_from=None) -> DataFrame:

@@ -62,11 +62,20 @@ class KeyedStore:
     def batches_path(self) -> str:
         return f"{self.path}/batches"
 
-    def write_batch(self, df: DataFrame, batch_id: int) -> None:
-        """Write one batch; writing the same batch again replaces only its own folders."""
+    def write_batch(self, df: DataFrame, batch_id: int, replace_all: bool = False) -> None:
+        """Write one batch; writing the same batch again replaces only its own folders.
+
+        ``replace_all`` replaces every stored batch instead, for a batch job
+        that rebuilds the whole store in one write.
+        """
         rows = df.select(*self.columns).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
+        self.write_batches(rows, replace_all)
+
+    def write_batches(self, rows: DataFrame, replace_all: bool = False) -> None:
+        """Write rows that carry their own ``batch_id`` column."""
         parts = [self.partition_col, "batch_id"] if self.partition_col else ["batch_id"]
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        mode = "static" if replace_all else "dynamic"
+        (rows.select(*self.columns, "batch_id").write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy(*parts).parquet(self.batches_path))
 
     def _latest_snapshot(self) -> tuple[int, str | None, str] | None:
