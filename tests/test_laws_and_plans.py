@@ -174,3 +174,10 @@ def test_search_report_agrees_with_its_parts(spark):
     assert {o.name: o.value for o in r.stats[1].options} == ages
     page = [p.order_detail_id for p in search.search_page(spark, base).orderBy("rank").collect()]
     assert [d.order_detail_id for d in r.detail] == page
+
+
+def test_dashboard_series_add_up_to_the_headline_totals(spark):
+    base = table_dir(BASE)
+    totals = {r.id: r.value for r in orders.realtime_totals(spark, base).collect()}
+    sums = {r.metric: r[1] for r in orders.dashboard_refresh(spark, base).groupBy("metric").agg(F.sum("today")).collect()}
+    assert sums["dau"] == totals["dau"] and sums["order_amount"] == totals["order_amount"]
