@@ -240,3 +240,13 @@ def test_windows_across_hour_groups_equal_a_brute_force_fan_out(spark):
                          "coupon_uids", "coupon_items", "event_count", "clicked")
     assert got.count() == brute.count() > 0
     assert got.exceptAll(brute).count() == 0 and brute.exceptAll(got).count() == 0
+
+
+def test_deep_pages_from_the_global_ranking_match_top_k_pages(spark, monkeypatch):
+    words = spark.createDataFrame([], "word string")
+    s = _sales_rows(spark, 12)
+    shallow = [search.search_page(s, words, "2024-06-07", "手机", p, 5).orderBy("rank").collect() for p in (2, 3)]
+    monkeypatch.setattr(search, "TOP_K_LIMIT", 0)
+    deep = [search.search_page(s, words, "2024-06-07", "手机", p, 5).orderBy("rank").collect() for p in (2, 3)]
+    assert [[r.order_detail_id for r in p] for p in deep] == [[r.order_detail_id for r in p] for p in shallow]
+    assert [[r.rank for r in p] for p in deep] == [[6, 7, 8, 9, 10], [11, 12]]
