@@ -40,10 +40,12 @@ def launches(spark: SparkSession, base_dir: str, since: _dt.date | None = None,
 
 
 def dau_table_path(spark: SparkSession, base_dir: str) -> str:
+    """Where the daily active device table of these inputs is stored."""
     return f"{workspace(spark, base_dir)}/daily_active_devices"
 
 
 def first_seen_path(dau_path: str) -> str:
+    """Where the first-seen-day table beside a daily active table is stored."""
     return f"{dau_path.rstrip('/')}_first_seen"
 
 
@@ -61,6 +63,7 @@ def build_daily_active_devices(spark: SparkSession, base_dir: str, path: str) ->
 
 
 def daily_active_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and store the daily active device table; returns it as written."""
     return build_daily_active_devices(spark, base_dir, dau_table_path(spark, base_dir))
 
 
@@ -79,26 +82,31 @@ def dau_rows(spark: SparkSession, base_dir: str, since: _dt.date | None = None,
 
 
 def unseen_devices(spark: SparkSession, base_dir: str, cut=DEFAULT_CUT) -> DataFrame:
+    """First launches after ``cut`` of devices not yet counted that day."""
     return activity.unseen_devices(launches(spark, base_dir), activity.as_utc_instant(cut)) \
         .select(*activity.DAU_COLUMNS)
 
 
 def dau_total(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Daily active devices of ``day`` (one row; 0 when none)."""
     d = _day(day)
     return activity.dau_total(dau_rows(spark, base_dir, d, d), d)
 
 
 def dau_hourly(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Daily active devices of ``day`` by hour of first launch."""
     d = _day(day)
     return activity.dau_hourly(dau_rows(spark, base_dir, d, d), d)
 
 
 def dau_hourly_filled(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Daily active devices of ``day`` for all 24 hours, zeros included."""
     d = _day(day)
     return activity.dau_hourly_filled(dau_rows(spark, base_dir, d, d), d)
 
 
 def dau_today_vs_yesterday(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Hourly daily active devices of ``day`` and of the day before."""
     d = _day(day)
     return activity.dau_today_vs_yesterday(dau_rows(spark, base_dir, d - _dt.timedelta(days=1), d), d)
 
@@ -113,6 +121,7 @@ def new_devices(spark: SparkSession, base_dir: str, day=DEFAULT_DAY, stored: str
 
 
 def dau_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate daily active devices of every day."""
     return activity.dau_approx(launches(spark, base_dir))
 
 

@@ -18,10 +18,12 @@ def _events(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def device_activity_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every device's activity in every 5-minute window sliding by 6 seconds."""
     return alerts.device_activity_profile(_events(spark, base_dir))
 
 
 def coupon_alert_windows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every alerting window with its accounts, items and ordered events."""
     return alerts.coupon_alert_windows(_events(spark, base_dir))
 
 

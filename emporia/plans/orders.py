@@ -21,10 +21,12 @@ def _day(day) -> _dt.date:
 
 
 def images(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Inserted order images of the change feed."""
     return orders.order_images(read_table(spark, base_dir, "binlog_entries"))
 
 
 def facts_path(spark: SparkSession, base_dir: str) -> str:
+    """Where the order fact table of these inputs is stored."""
     return f"{workspace(spark, base_dir)}/order_facts"
 
 
@@ -38,6 +40,7 @@ def build_order_facts(spark: SparkSession, base_dir: str, path: str) -> DataFram
 
 
 def order_facts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and store the order fact table and its quarantine; returns the facts as written."""
     return build_order_facts(spark, base_dir, facts_path(spark, base_dir))
 
 
@@ -50,10 +53,12 @@ def facts(spark: SparkSession, base_dir: str, stored: str | None = None) -> Data
 
 
 def order_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order images the fact table cannot take, with the reason."""
     return orders.order_rejects(images(spark, base_dir))
 
 
 def order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed order lines with their arrival time."""
     return orders.order_lines(read_table(spark, base_dir, "binlog_entries")).select(
         "log_pos", "id", "order_id", "sku_id", "sku_name", "img_url", "order_price", "sku_num", "arrival_time")
 
@@ -79,11 +84,13 @@ def merge_order_changes(entries: DataFrame, path: str) -> DataFrame:
 
 
 def order_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge the feed's order changes into the stored state table; returns current orders."""
     entries = read_table(spark, base_dir, "binlog_entries")
     return merge_order_changes(entries, f"{workspace(spark, base_dir)}/order_state")
 
 
 def fact_store(spark: SparkSession, path: str) -> KeyedStore:
+    """The keyed per-batch store of order facts at ``path``."""
     return KeyedStore(spark, path, ["id"], ["log_pos", "row_index"], orders.FACT_COLUMNS + ["row_index"],
                       "create_date")
 
@@ -137,28 +144,34 @@ def order_table_compaction(spark: SparkSession, base_dir: str, block_size: int =
 
 
 def order_amount_total(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Ordered amount of ``day`` (one row; 0.00 when none)."""
     return orders.order_amount_total(facts(spark, base_dir), _day(day))
 
 
 def order_amount_hourly(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Ordered amount of ``day`` by creation hour."""
     return orders.order_amount_hourly(facts(spark, base_dir), _day(day))
 
 
 def amount_today_vs_yesterday(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Hourly ordered amount of ``day`` and of the day before."""
     return orders.amount_today_vs_yesterday(facts(spark, base_dir), _day(day))
 
 
 def sales_by_province(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Orders and amount of ``day`` per province."""
     return orders.sales_by_province(facts(spark, base_dir), read_table(spark, base_dir, "base_province"), _day(day))
 
 
 def realtime_totals(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """The three headline figures of ``day``."""
     d = _day(day)
     return serving.realtime_totals(activity_jobs.dau_rows(spark, base_dir, d, d), facts(spark, base_dir), d,
                                    activity_jobs.new_devices(spark, base_dir, d))
 
 
 def hourly_series_map(spark: SparkSession, base_dir: str, day=DEFAULT_DAY, metric: str = "dau") -> DataFrame:
+    """One metric's hourly values of ``day`` and the day before as maps."""
     d = _day(day)
     if metric not in serving.METRICS:
         raise ValueError(f"unknown hourly metric: {metric!r}")
@@ -174,6 +187,7 @@ def hourly_series_maps(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> D
 
 
 def dashboard_refresh(spark: SparkSession, base_dir: str, day=DEFAULT_DAY) -> DataFrame:
+    """Both hourly comparisons of ``day`` in one result."""
     d = _day(day)
     dau = activity_jobs.dau_rows(spark, base_dir, d - _dt.timedelta(days=1), d)
     return serving.dashboard_refresh(dau, facts(spark, base_dir), d)

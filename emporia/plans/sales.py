@@ -19,25 +19,30 @@ def order_and_line_arrivals(spark: SparkSession, base_dir: str) -> tuple[DataFra
 
 
 def pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and lines paired within 30 minutes of arrival."""
     o, line = order_and_line_arrivals(spark, base_dir)
     return sales.pair_orders_and_lines(o, line)
 
 
 def order_detail_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order/line pairs with their log positions and arrival times."""
     return sales.order_detail_pairs(pairs(spark, base_dir))
 
 
 def order_detail_full_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and lines matched on order id with no time bound, with each row's outcome."""
     o, line = order_and_line_arrivals(spark, base_dir)
     return sales.order_detail_full_join(o, line)
 
 
 def unmatched_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines that no order meets within the bound, with the nearest gap."""
     o, line = order_and_line_arrivals(spark, base_dir)
     return sales.unmatched_order_lines(o, line)
 
 
 def sale_table_path(spark: SparkSession, base_dir: str) -> str:
+    """Where the wide sale table of these inputs is stored."""
     return f"{workspace(spark, base_dir)}/sale_detail"
 
 
@@ -55,6 +60,7 @@ def build_sale_detail(spark: SparkSession, base_dir: str, path: str) -> DataFram
 
 
 def sale_detail(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Build and store the wide sale table; returns it as written."""
     return build_sale_detail(spark, base_dir, sale_table_path(spark, base_dir))
 
 
@@ -67,14 +73,17 @@ def sale_rows(spark: SparkSession, base_dir: str, stored: str | None = None) ->
 
 
 def distinct_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct buyers among the paired orders."""
     return sales.distinct_buyers(pairs(spark, base_dir))
 
 
 def lookup_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """User records of the paired orders' buyers only."""
     return sales.lookup_users(read_table(spark, base_dir, "user_info"), distinct_buyers(spark, base_dir))
 
 
 def user_dimension(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The user table narrowed to the five text fields sale rows need."""
     return sales.user_dimension(read_table(spark, base_dir, "user_info"))
 
 
@@ -87,9 +96,11 @@ def jdbc_user_dimension(spark: SparkSession, url: str, table: str = "user_info",
 
 
 def user_sku_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per day, buyer and product: quantity, orders and amount."""
     return sales.user_sku_daily_summary(sale_rows(spark, base_dir),
                                         read_table(spark, base_dir, "sku_info"))
 
 
 def approx_daily_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct buyers per sale day."""
     return sales.approx_daily_buyers(sale_rows(spark, base_dir))
