@@ -151,3 +151,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                 yield pa.RecordBatch.from_arrays([batch.column(0)[rows.start:rows.stop], pa.array(langs, pa.string()),
                                                   pa.array(scores, pa.float64())], ["doc_id", "lang_pred", "score"])
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, lang_pred string, score double")
+
+
+def in_known_language(docs: DataFrame, model: LanguageModel | None, least_score: float = 0.4) -> DataFrame:
+    """The documents with a language that the model recognises, with all their columns; all of them without a model."""
+    if model is None:
+        return docs
+    shared, text = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(text).to_pylist()
+            for rows in slices(np.fromiter((len(t or "") for t in texts), np.int64, len(texts)), 4 << 20):
+                _, scores = predict(shared.value, texts[rows])
+                yield batch.slice(rows.start, rows.stop - rows.start).filter(pa.array(scores >= least_score))
+    return docs.mapInArrow(run, docs.schema)

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import (bpe_sql, exact_dedup, jaccard_join, language_id, packing, substring_dedup,
+from emporia.llm import (bpe_sql, exact_dedup, jaccard_join, language_id, lm_score, packing, substring_dedup,
                          token_files)
 from emporia.session import shared_dir
 
@@ -24,6 +24,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How well the rest of the corpus predicts each document, word by word."""
+    return lm_score.score_documents(read_documents(spark, base_dir))
+
+
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which of equal documents stays, how many there are, and the text's SHA-256."""
     return exact_dedup.copy_groups(read_documents(spark, base_dir))
