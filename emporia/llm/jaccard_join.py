@@ -4,27 +4,25 @@ Documents link when their sets of 5-word shingles have a Jaccard similarity
 of at least 3/4. The join is a T-occurrence search (DivideSkip) in two steps.
 
 Candidates. Every set puts the lowest-hashed third of its shingles into
-inverted lists. Linked sets share at least ``least_common(n)`` list entries,
-so a set may leave out one entry fewer than that, its longest lists, and still
-meets every partner in a list that remains. Common passages make long lists,
-so texts that merely quote one never meet.
-
-Verification. The lists over whole sets are searched: short ones are merged
-by a heap, long ones are only probed for what the merge found.
-
-Sets that are equal are one class throughout. Large groups of near copies
-first link to one member each; only pairs that this leaves in different
-components are then compared.
+inverted lists. Linked sets share at least ``least_common(n)`` list entries.
+A set leaves out half as many, its longest lists, and so still meets every
+partner in the other half. Common passages make long lists, so texts that
+merely quote one don't meet often enough.
+
+Verification. Sets gather by family, the most typical set that they share
+lists with: for near copies mostly the text they were made from. Within a
+family inverted lists over whole sets are searched: a text's short lists are
+merged, its long ones only probed for what the merge found. The few pairs
+that meet across families are compared directly.
+
+Sets that are equal are one class throughout, and a search leaves out what it
+already knows to be in the same component.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 from hashlib import blake2b
-from itertools import groupby
-from math import log2
 
 import numpy as np
 import pyarrow as pa
@@ -32,11 +30,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.components import connected_components
-from emporia.llm.pretokens import slices
+from emporia.llm.pretokens import copy_runs, slices
 from emporia.llm.staging import staged
 from emporia.llm.words import run_hashes, split_words, word_hashes
 
 SHINGLE_WORDS = 5
+# Texts that are searched together in one task's memory.
+GROUP_TEXTS = 1000
 
 
 def least_overlap(a, b):
@@ -54,6 +54,11 @@ def least_common(n: Column) -> Column:
     return F.ceil(n * 3 / 50)
 
 
+def left_out(n: Column) -> Column:
+    """How many of its longest lists a set leaves out."""
+    return F.floor((least_common(n) - 1) / 2)
+
+
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     """Each text's distinct shingles as sorted hashes; a text of fewer than 5 words is one shingle, of none has none."""
     words, ends = split_words(texts, lower=True)
@@ -105,66 +110,102 @@ def _with_lists(sets: dict[int, np.ndarray], part) -> pa.RecordBatch:
         pa.ListArray.from_arrays(offsets, np.concatenate(parts or [np.zeros(0, np.int64)]))], ["class", "n", "shingles"])
 
 
-def search(query: np.ndarray, sets: list[np.ndarray]) -> list[int]:
-    """Which of ``sets`` share enough shingles with ``query``, by DivideSkip over their inverted lists."""
-    needed = [least_overlap(len(query), len(s)) for s in sets]
-    lists = defaultdict(list)
-    for i, s in enumerate(sets):
-        for shingle in np.intersect1d(query, s, assume_unique=True).tolist():
-            lists[shingle].append(i)
-    by_length, least = sorted(lists.values(), key=len), min(needed)
-    n_long = min(least - 1, int(least / (0.01 * log2(len(by_length[-1]) + 1) + 1))) if by_length else 0
-    short, long = by_length[:len(by_length) - n_long], by_length[len(by_length) - n_long:]
-    counts = {i: sum(1 for _ in same) for i, same in groupby(heapq.merge(*short))}
-    found = np.array([i for i, c in counts.items() if c >= needed[i] - len(long)], np.int64)
-    totals = np.array([counts[i] for i in found.tolist()], np.int64)
-    for own in long if len(found) else []:
-        at = np.searchsorted(own, found)
-        totals += np.asarray(own)[np.minimum(at, len(own) - 1)] == found
-    return [i for i, total in zip(found.tolist(), totals.tolist()) if total >= needed[i]]
-
-
-def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class InvertedLists:
+    """The sets of a group of texts as lists of the texts that hold each shingle."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+        _, code = np.unique(np.concatenate(sets), return_inverse=True)
+        text = np.repeat(np.arange(len(sets)), self.sizes)
+        self.texts = text[np.argsort(code, kind="stable")]
+        self.lengths = np.bincount(code)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.codes = np.split(code, np.cumsum(self.sizes)[:-1])
+
+    def search(self, query: int, among: np.ndarray) -> np.ndarray:
+        """The texts of mask ``among`` that link with text ``query``: a T-occurrence search by DivideSkip.
+
+        Whatever shares ``least`` lists with the query is in one of its short
+        lists, even if ``least - 1`` long ones are set aside. The short ones
+        are merged; the long ones are probed for the texts found there.
+        """
+        fits = among & (self.sizes * 4 >= self.sizes[query] * 3) & (self.sizes * 3 <= self.sizes[query] * 4)
+        own = self.codes[query][np.argsort(self.lengths[self.codes[query]], kind="stable")]
+        least = -(-3 * len(own) // 4)
+        short, long = own[:len(own) - least + 1], own[len(own) - least + 1:]
+        merged = copy_runs(self.texts, self.starts[short], self.lengths[short])
+        found, totals = np.unique(merged[fits[merged]], return_counts=True)
+        needed = least_overlap(len(own), self.sizes[found])
+        for done, code in enumerate(long.tolist() if len(found) else []):
+            entries = self.texts[self.starts[code]:self.starts[code] + self.lengths[code]]
+            at = np.minimum(np.searchsorted(entries, found), len(entries) - 1)
+            totals = totals + (entries[at] == found)
+            if done % 32 == 31:
+                able = totals + len(long) - done - 1 >= needed
+                found, totals, needed = found[able], totals[able], needed[able]
+        return found[totals >= needed]
+
+
+def _linked(classes: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
+    """Links that connect all texts of a group which its links connect; those inside a component are not sought twice."""
+    lists, component, links = InvertedLists(sets), np.arange(len(sets)), []
+    for query in range(1, len(sets)):
+        earlier = np.arange(len(sets)) < query
+        for hit in lists.search(query, earlier & (component != component[query])).tolist():
+            if component[hit] != component[query]:
+                links.append((classes[query], classes[hit]))
+                component[component == component[query]] = component[hit]
+    return links
+
+
+def _group_links(group: pa.Table) -> pa.Table:
+    links = _linked(group["class"].to_pylist(), [s.values.to_numpy() for s in group["shingles"]])
+    return pa.table({k: pa.array([x[i] for x in links], pa.int64()) for i, k in enumerate("ab")})
+
+
+def _pair_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        a, b = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        own, other = batch.column(2), batch.column(3)
-        found = []
-        for _, rows in groupby(range(len(a)), key=a.__getitem__):
-            rows = list(rows)
-            hits = search(own[rows[0]].values.to_numpy(), [other[i].values.to_numpy() for i in rows])
-            found += [(a[rows[i]], b[rows[i]]) for i in hits]
-        yield pa.RecordBatch.from_arrays([pa.array([f[k] for f in found], pa.int64()) for k in (0, 1)], ["a", "b"])
-
-
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of classes that really link."""
-    first, second = (sets.select(F.col("class").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
-    rows = pairs.join(second, "b").join(first, "a").select("a", "b", "a_set", "b_set").sortWithinPartitions("a")
-    return staged(rows.mapInArrow(_links, "a bigint, b bigint"), "links")
-
-
-def _star_pairs(lists: DataFrame) -> DataFrame:
-    """Each class with the first of the list they share, where they share a good part of their lists."""
-    pivot = F.min("class").over(Window.partitionBy("shingle"))
-    return (lists.withColumn("a", pivot).where("a != class").groupBy("a", F.col("class").alias("b"))
-            .agg(F.count(F.lit(1)).alias("common"), F.first("n").alias("n")).where(F.col("common") * 10 >= F.col("n"))
-            .select("a", "b"))
-
-
-def _open_pairs(lists: DataFrame, components: DataFrame) -> DataFrame:
-    """All pairs that meet in a list that one of them kept, and aren't in one component yet."""
-    rows = lists.join(components, lists["class"] == components.node, "left").select(
-        "shingle", "class", "n", "short", F.coalesce("component", "class").alias("component"))
-    main = rows.groupBy("shingle", "component").count().groupBy("shingle").agg(
-        F.max_by("component", "count").alias("main"), F.count(F.lit(1)).alias("components"))
-    rows = staged(rows.join(main.where("components > 1"), "shingle"), "open-lists")
-    # Of two components one isn't the list's main one; starting there spares a large group's inner pairs.
-    outside = rows.where("component != main").select(
-        "shingle", *(F.col(c).alias(f"{c}_") for c in ("class", "n", "short", "component")))
+        common = [len(np.intersect1d(a.values.to_numpy(), b.values.to_numpy(), assume_unique=True)) >=
+                  least_overlap(len(a), len(b)) for a, b in zip(batch["a_set"], batch["b_set"])]
+        yield batch.select(["a", "b"]).filter(pa.array(common, pa.bool_()))
+
+
+def _families(lists: DataFrame) -> DataFrame:
+    """Each class with the most typical class of the lists it is in (family), by most lists."""
+    typical = F.max(F.struct("typical", "class")).over(Window.partitionBy("shingle"))["class"]
+    return (lists.withColumn("family", typical).groupBy("class", "family").count()
+            .groupBy("class").agg(F.max_by("family", F.struct("count", "family")).alias("family")))
+
+
+def _links_in_families(families: DataFrame, sets: DataFrame) -> DataFrame:
+    """Search each family as a group; a large one as all pairs of its blocks, none of them large."""
+    sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / GROUP_TEXTS).alias("blocks"), F.count(F.lit(1)).alias("size"))
+    block = F.pmod("class", "blocks")
+    groups = (families.join(sizes.where("size > 1"), "family")
+              .select("class", "family", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+              .join(sets, "class"))
+    return groups.groupBy("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).applyInArrow(
+        _group_links, "a bigint, b bigint")
+
+
+def _links_between_families(lists: DataFrame, families: DataFrame, sets: DataFrame) -> DataFrame:
+    """Compare all pairs of different families that meet often enough in the lists that one of them kept."""
+    rows = lists.join(families, "class")
+    main = rows.groupBy("shingle", "family").count().groupBy("shingle").agg(
+        F.max_by("family", "count").alias("main"), F.count(F.lit(1)).alias("families"))
+    rows = staged(rows.join(main.where("families > 1"), "shingle"), "open-lists")
+    # Of two families one isn't the list's main one; starting there spares a large family's inner pairs.
+    outside = rows.where("family != main").select(
+        "shingle", *(F.col(c).alias(f"{c}_") for c in ("class", "n", "short", "family")))
     met = [outside.where("short_").join(rows, "shingle"), outside.join(rows.where("short"), "shingle")]
-    fits = (F.col("component") != F.col("component_")) & (F.col("n") * 4 >= F.col("n_") * 3) & (F.col("n_") * 4 >= F.col("n") * 3)
-    return (met[0].where(fits).unionByName(met[1].where(fits))
-            .select(F.least("class", "class_").alias("a"), F.greatest("class", "class_").alias("b")).distinct())
+    fits = (F.col("family") != F.col("family_")) & (F.col("n") * 4 >= F.col("n_") * 3) & (F.col("n_") * 4 >= F.col("n") * 3)
+    # Both joins can find a pair in one list, and each from both ends, so a pair counts up to four times.
+    pairs = (met[0].where(fits).unionByName(met[1].where(fits))
+             .groupBy(F.least("class", "class_").alias("a"), F.greatest("class", "class_").alias("b"))
+             .agg(F.count(F.lit(1)).alias("met"), F.least(F.min("n"), F.min("n_")).alias("n"))
+             .where(F.col("met") >= least_common(F.col("n")) - left_out(F.col("n"))).select("a", "b"))
+    first, second = (sets.select(F.col("class").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
+    return pairs.join(first, "a").join(second, "b").select("a", "b", "a_set", "b_set").mapInArrow(_pair_links, "a bigint, b bigint")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -188,17 +229,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     own = Window.partitionBy("class")
     lists = staged(shared.withColumn("entries", F.count(F.lit(1)).over(own))
                    .withColumn("place", F.row_number().over(own.orderBy(F.desc("length"), "shingle")))
+                   .withColumn("typical", F.sum("length").over(own) / F.col("n"))
                    .where(F.col("entries") >= least_common(F.col("n")))
-                   .select("shingle", "class", "n", (F.col("place") >= least_common(F.col("n"))).alias("short")), "lists")
+                   .select("shingle", "class", "n", "typical", (F.col("place") > left_out(F.col("n"))).alias("short")), "lists")
 
     chosen = (summaries.join(lists.select("class").distinct(), "class", "left_semi").groupBy("class").agg(
         F.min("doc_id").alias("doc_id")))
     sets = staged(texts.join(chosen, "doc_id").select("class", "text").mapInArrow(
         _whole_sets, "class bigint, n bigint, shingles array<bigint>"), "shingle-sets")
 
-    links = _verified(_star_pairs(lists), sets)
-    more = _verified(_open_pairs(lists, connected_components(links)), sets)
-    components = connected_components(links.unionByName(more))
+    families = staged(_families(lists), "families")
+    components = connected_components(
+        _links_in_families(families, sets).unionByName(_links_between_families(lists, families, sets)))
 
     placed = (summaries.join(components, F.col("class") == F.col("node"), "left")
               .withColumn("component", F.coalesce("component", "class")))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from emporia.llm.words import mix
+from emporia.llm.words import mix, run_hashes
 
 ROUNDS = 2
 _RUN, _PAIR = np.uint64(0xD6E8FEB86659FD93), np.uint64(0xA0761D6478BD642F)
@@ -74,24 +74,29 @@ def compress_pairs(s: Symbols) -> Symbols:
     return _merged(s, first, name, low[first], np.where(pair, np.maximum(s.high[second], s.high[first]), high[first]))
 
 
-def window_symbols(hashes: np.ndarray, text_of_word: np.ndarray, window: int) -> np.ndarray:
-    """For each run of ``window`` words the least name among its symbols of the highest round it settles alone.
+def window_symbols(hashes: np.ndarray, text_of_word: np.ndarray, window: int, before: int = 2, around: int = 8) -> np.ndarray:
+    """A name for each run of ``window`` words, equal for equal runs in whatever texts they stand.
 
-    Equal runs of words have equal names here, in whatever texts they stand.
-    The run may not cross texts; where it does, its name means nothing.
+    It comes from the highest round of which the run settles a symbol alone.
+    Short symbols are common, so a symbol counts with the ``around`` words
+    about it, from ``before`` words ahead of it on, which must lie in the run,
+    too; the least name of these wins. A run that crosses texts has a name
+    that means nothing.
     """
+    names = run_hashes(hashes, around)
     levels = [word_symbols(hashes, text_of_word)]
     for _ in range(ROUNDS):
         levels.append(compress_pairs(compress_runs(levels[-1])))
     n = max(0, len(hashes) - window + 1)
     out, open_ = np.zeros(n, np.uint64), np.arange(n)
     for s in reversed(levels):
-        at, least = np.searchsorted(s.start, open_), np.full(len(open_), np.iinfo(np.uint64).max)
+        at, least = np.searchsorted(s.start, open_ + before), np.full(len(open_), np.iinfo(np.uint64).max)
         settled = np.zeros(len(open_), bool)
-        for _ in range(window):
+        for _ in range(window - around + 1):
             inside = np.minimum(at, len(s.name) - 1)
-            fits = (at < len(s.name)) & (s.low[inside] >= open_) & (s.high[inside] <= open_ + window)
-            least[fits] = np.minimum(least[fits], s.name[inside[fits]])
+            fits = ((at < len(s.name)) & (s.low[inside] >= open_) & (s.high[inside] <= open_ + window)
+                    & (s.start[inside] - before + around <= open_ + window))
+            least[fits] = np.minimum(least[fits], names[s.start[inside[fits]] - before])
             settled |= fits
             at += 1
         out[open_[settled]] = least[settled]

@@ -2,7 +2,7 @@
 
 A passage is any 13 consecutive words. Recompression names every passage by a
 symbol inside it, and equal passages by the same one. Symbols that only one
-text has are dropped, which is nearly all of them; for the rest, the passages
+text has are dropped, which is most of them; for the rest, the passages
 themselves are compared. Of each passage the document with the smallest
 doc_id keeps it.
 """
