@@ -25,8 +25,8 @@ def copy_groups(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> Data
     ``doc_id`` together with its text share one fate; a null ``doc_id`` stays
     only where its whole group has none. No rows give no rows.
     """
-    digests = staged(docs.select("doc_id", F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest")),
-                     "digests")
+    # As text, not binary: freqItems tells binary values apart by reference.
+    digests = staged(docs.select("doc_id", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest")), "digests")
     winner = [F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")]
 
     suspects = digests.freqItems(["digest"], frequent_share).select(F.explode("digest_freqItems").alias("digest"))
@@ -40,7 +40,7 @@ def copy_groups(docs: DataFrame, frequent_share: float = FREQUENT_SHARE) -> Data
         (F.max("doc_id"), "keep_id"), (F.count(F.lit(1)), "group_size"))))
     return digests.join(frequent, "digest").unionByName(rare).select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
-        F.lower(F.hex("digest")).alias("text_sha256"))
+        F.col("digest").alias("text_sha256"))
 
 
 def without_copies(docs: DataFrame) -> DataFrame:
