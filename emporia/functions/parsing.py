@@ -5,36 +5,37 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-_WHOLE_NUMBER = r"^[+-]?[0-9]+$"
+_PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+_WHOLE_NUMBER = r"^[+-]?[0-9]+\z"
 
 
 def is_json_object(body: Column) -> Column:
-    """True when the text parses as a JSON object with distinct member names.
+    """True when the whole text is one JSON object.
 
-    Empty, cut-off and non-object text is not one; an object naming a member
-    twice is refused too, since its value would be ambiguous.
+    Spark's parsers stop after the first value, so text behind it shows only
+    where the body stands inside something else. It must fit both as the only
+    element of a list and as a member: no text but one value does.
     """
-    keys = F.json_object_keys(body)
-    return keys.isNotNull() & (F.size(keys) == F.size(F.array_distinct(keys)))
-
-
-def has_repeated_keys(body: Column) -> Column:
-    """True for a JSON object that names some member more than once."""
-    keys = F.json_object_keys(body)
-    return keys.isNotNull() & (F.size(keys) != F.size(F.array_distinct(keys)))
+    element = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"r":'), body, F.lit("}")))
+    return F.coalesce(element.isNotNull() & F.schema_of_variant(F.try_variant_get(member, "$.r", "variant")).startswith("OBJECT"),
+                      F.lit(False))
 
 
 def stamp_receive_time(body: Column, received_millis: Column) -> Column:
-    """The body object with any client ``ts`` dropped and ``ts`` set to the receive time.
+    """The body object with any client ``ts`` dropped and ``ts`` set to the receive time, a JSON number.
 
-    Values are parsed as variants, so numbers, nesting and every other key
-    survive unchanged; ``ts`` is written as a JSON number.
+    Other members keep their text as it is, long numbers included. Only a body
+    that has a ``ts`` or names a member twice is written anew; of repeated
+    names the last value stays.
     """
-    members = F.from_json(body, "map<string,variant>")
+    keys, stamp = F.json_object_keys(body), received_millis.cast("string")
+    as_is = ~F.array_contains(keys, "ts") & (F.size(keys) == F.size(F.array_distinct(keys)))
+    opened = F.concat(F.lit('{"ts":'), stamp, F.when(F.size(keys) > 0, ",").otherwise(""))
+    members = F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>")
     kept = F.map_filter(members, lambda k, v: k != F.lit("ts"))
-    stamp = F.create_map(F.lit("ts"), F.parse_json(received_millis.cast("string")))
-    return F.to_json(F.map_concat(kept, stamp))
+    return F.when(as_is, F.concat(opened, F.regexp_replace(body, r"^\s*\{", ""))).otherwise(
+        F.to_json(F.map_concat(kept, F.create_map(F.lit("ts"), F.parse_json(stamp)))))
 
 
 def plain_decimal(text: Column, precision: int = 18, scale: int = 2) -> Column:

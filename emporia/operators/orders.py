@@ -125,7 +125,8 @@ def order_change_events(entries: DataFrame) -> DataFrame:
                          F.try_element_at("image", F.lit("order_status")).alias("order_status"),
                          F.try_element_at("image", F.lit("operate_time")).alias("operate_time"),
                          F.try_element_at("image", F.lit("user_id")).alias("user_id"),
-                         plain_decimal(F.try_element_at("image", F.lit("total_amount"))).alias("total_amount"))
+                         plain_decimal(F.try_element_at("image", F.lit("total_amount"))).alias("total_amount")
+                         ).where(F.col("id").isNotNull())
 
 
 STATE_COLUMNS = ["id", "order_status", "operate_time", "user_id", "total_amount", "last_log_pos"]

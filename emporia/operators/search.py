@@ -92,29 +92,13 @@ def keyword_search_hits(sales: DataFrame, dictionary: DataFrame, day, keyword: s
     return with_global_rank(scored.select("score", *SALE_COLUMNS), order).select("rank", "score", *SALE_COLUMNS)
 
 
-# Pages ending beyond this rank are cut from the global ranking instead of a top-k.
-TOP_K_LIMIT = 100_000
-
-
 def search_page(sales: DataFrame, dictionary: DataFrame, day, keyword: str | None, page: int = 1,
                 size: int = 10) -> DataFrame:
-    """Hits ranked ``(page-1)*size + 1`` to ``page*size``.
-
-    Near the front only the first ``page*size`` hits are ordered (a
-    distributed top-k, each task keeping that many rows); deeper pages are
-    cut from the global ranking, which no task holds whole.
-    """
+    """Hits ranked ``(page-1)*size + 1`` to ``page*size``, cut from the global ranking, which no task holds whole."""
     if page is None or size is None or page < 1 or size < 1:
         raise ValueError(f"page and size must be at least 1, got page={page!r} size={size!r}")
-    if page * size > TOP_K_LIMIT:
-        ranked = keyword_search_hits(sales, dictionary, day, keyword)
-        return ranked.where((F.col("rank") > F.lit((page - 1) * size)) & (F.col("rank") <= F.lit(page * size)))
-    hits = keyword_search_hits(sales, dictionary, day, keyword, ranked=False)
-    order = [F.round("score", SCORE_DIGITS).desc(), F.col("order_detail_id").asc()]
-    top = hits.orderBy(*order).limit(page * size)
-    w = Window.orderBy(*order)
-    return (top.withColumn("rank", F.row_number().over(w).cast("int"))
-            .where(F.col("rank") > F.lit((page - 1) * size)).select("rank", "score", *SALE_COLUMNS))
+    ranked = keyword_search_hits(sales, dictionary, day, keyword)
+    return ranked.where((F.col("rank") > F.lit((page - 1) * size)) & (F.col("rank") <= F.lit(page * size)))
 
 
 def search_total(sales: DataFrame, dictionary: DataFrame, day, keyword: str | None) -> DataFrame:
@@ -192,7 +176,7 @@ def search_requests_answer(requests: DataFrame, sales: DataFrame, dictionary: Da
     bounded by its most selective token rather than by the day's rows.
     """
     pattern = dictionary_pattern(dictionary)
-    valid_date = F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.col("date").try_cast("date").isNotNull()
+    valid_date = F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col("date").try_cast("date").isNotNull()
     status = (F.when(~F.coalesce(valid_date, F.lit(False)), "bad_date")
               .when(F.col("startpage").isNull() | F.col("size").isNull()
                     | (F.col("startpage") < 1) | (F.col("size") < 1), "bad_page")

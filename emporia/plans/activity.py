@@ -11,7 +11,7 @@ from emporia import DEFAULT_DAY
 from emporia.operators import activity, ingest
 from emporia.session import workspace
 from emporia.sources.store import write_table
-from emporia.sources.tables import read_table, stored_table_ready
+from emporia.sources.tables import covered_input, read_table, stored_table_ready
 
 DEFAULT_CUT = "2024-06-07T12:00:00+00:00"
 
@@ -41,7 +41,7 @@ def launches(spark: SparkSession, base_dir: str, since: _dt.date | None = None,
 
 def dau_table_path(spark: SparkSession, base_dir: str) -> str:
     """Where the daily active device table of these inputs is stored."""
-    return f"{workspace(spark, base_dir)}/daily_active_devices"
+    return f"{workspace(spark, base_dir)}/daily_active_devices-{covered_input(spark, base_dir, 'log_posts')}"
 
 
 def first_seen_path(dau_path: str) -> str:
@@ -83,7 +83,9 @@ def dau_rows(spark: SparkSession, base_dir: str, since: _dt.date | None = None,
 
 def unseen_devices(spark: SparkSession, base_dir: str, cut=DEFAULT_CUT) -> DataFrame:
     """First launches after ``cut`` of devices not yet counted that day."""
-    return activity.unseen_devices(launches(spark, base_dir), activity.as_utc_instant(cut)) \
+    instant = activity.as_utc_instant(cut)
+    day = _dt.datetime.fromisoformat(str(cut)).astimezone(_dt.timezone.utc).date()
+    return activity.unseen_devices(launches(spark, base_dir, since=day), instant) \
         .select(*activity.DAU_COLUMNS)
 
 

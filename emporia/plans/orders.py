@@ -13,7 +13,7 @@ from emporia.operators.ranking import _ROW_BITS
 from emporia.plans import activity as activity_jobs
 from emporia.session import shared_dir, workspace
 from emporia.sources.store import KeyedStore, VersionedTable, write_table
-from emporia.sources.tables import read_table, stored_table_ready
+from emporia.sources.tables import covered_input, read_table, stored_table_ready
 
 
 def _day(day) -> _dt.date:
@@ -27,7 +27,7 @@ def images(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def facts_path(spark: SparkSession, base_dir: str) -> str:
     """Where the order fact table of these inputs is stored."""
-    return f"{workspace(spark, base_dir)}/order_facts"
+    return f"{workspace(spark, base_dir)}/order_facts-{covered_input(spark, base_dir, 'binlog_entries')}"
 
 
 def build_order_facts(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
@@ -129,17 +129,11 @@ def write_fact_batches(entries: DataFrame, store: KeyedStore, block_size: int =
     store.write_batches(per_block, replace_all=True)
 
 
-def order_table_compaction(spark: SparkSession, base_dir: str, block_size: int = 1000, open_from=None) -> DataFrame:
-    """Write per-block fact batches, compact the closed days and return the table a reader sees.
-
-    Days before ``open_from`` are closed; by default every day but the newest
-    one that has orders.
-    """
+def order_table_compaction(spark: SparkSession, base_dir: str, block_size: int = 1000) -> DataFrame:
+    """Write per-block fact batches, compact them and return the table a reader sees."""
     store = fact_store(spark, f"{workspace(spark, base_dir)}/order_fact_batches-{block_size}")
     write_fact_batches(read_table(spark, base_dir, "binlog_entries"), store, block_size)
-    if open_from is None:
-        open_from = spark.read.parquet(store.batches_path).agg(F.max("create_date")).first()[0]
-    store.compact(open_from)
+    store.compact()
     return store.read().select(*orders.FACT_COLUMNS)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporia.operators import orders, sales
 from emporia.session import workspace
 from emporia.sources.store import write_table
-from emporia.sources.tables import read_table, stored_table_ready
+from emporia.sources.tables import covered_input, read_table, stored_table_ready
 
 
 def order_and_line_arrivals(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -43,7 +43,7 @@ def unmatched_order_lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sale_table_path(spark: SparkSession, base_dir: str) -> str:
     """Where the wide sale table of these inputs is stored."""
-    return f"{workspace(spark, base_dir)}/sale_detail"
+    return f"{workspace(spark, base_dir)}/sale_detail-{covered_input(spark, base_dir, 'binlog_entries', 'user_info')}"
 
 
 def build_sale_detail(spark: SparkSession, base_dir: str, path: str) -> DataFrame:

@@ -5,10 +5,11 @@ Two layouts are used:
 * A **whole table** is written with dynamic partition overwrite, so writing
   the same input again replaces exactly the same day partitions.
 * A **keyed batch store** receives one write per (micro-)batch under
-  ``batches/<day>=D/batch_id=N``. A retried batch overwrites its own folders,
-  so a retry is harmless. Readers keep one row per key (the largest order
-  columns) across batches. Compaction writes that reduced view as a snapshot
-  ``compacted/upto=N`` that supersedes batches up to N; it never deletes.
+  ``batches/<day>=D/batch_id=N`` of its newest generation. A retried batch
+  overwrites its own folders, so a retry is harmless. Readers keep one row per
+  key (the largest order columns). Compaction starts a new generation with
+  that view as its snapshot, and a rebuild starts one without; older
+  generations are left in place but never read again.
 """
 
 from __future__ import annotations
@@ -36,10 +37,6 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, fmt:
     writer.save(path)
 
 
-def read_table_at(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not path_exists(spark, path):
         return []
@@ -58,14 +55,23 @@ class KeyedStore:
         self.key, self.order, self.columns, self.partition_col = key, order, columns, partition_col
         self.smallest = smallest
 
+    def _generation(self) -> int:
+        """The newest generation whose snapshot or rebuild was written to its end; 0 before there is one."""
+        found = [int(m.group(1)) for d in _list_dirs(self.spark, self.path) if (m := re.fullmatch(r"generation=(\d+)", d))
+                 and any(stored_table_ready(self.spark, f"{self.path}/{d}/{part}") for part in ("snapshot", "batches"))]
+        return max(found, default=0)
+
+    def _folder(self, part: str, generation: int | None = None) -> str:
+        return f"{self.path}/generation={self._generation() if generation is None else generation}/{part}"
+
     @property
     def batches_path(self) -> str:
-        return f"{self.path}/batches"
+        return self._folder("batches")
 
     def write_batch(self, df: DataFrame, batch_id: int, replace_all: bool = False) -> None:
         """Write one batch; writing the same batch again replaces only its own folders.
 
-        ``replace_all`` replaces every stored batch instead, for a batch job
+        ``replace_all`` replaces every stored row instead, for a batch job
         that rebuilds the whole store in one write.
         """
         rows = df.select(*self.columns).withColumn("batch_id", F.lit(int(batch_id)).cast("bigint"))
@@ -74,70 +80,31 @@ class KeyedStore:
     def write_batches(self, rows: DataFrame, replace_all: bool = False) -> None:
         """Write rows that carry their own ``batch_id`` column."""
         parts = [self.partition_col, "batch_id"] if self.partition_col else ["batch_id"]
+        target = self._folder("batches", self._generation() + 1 if replace_all else None)
         mode = "static" if replace_all else "dynamic"
         (rows.select(*self.columns, "batch_id").write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .partitionBy(*parts).parquet(self.batches_path))
-
-    def _latest_snapshot(self) -> tuple[int, str | None, str] | None:
-        """(batch id covered, first open day or None, folder) of the newest complete snapshot."""
-        found = []
-        for d in _list_dirs(self.spark, f"{self.path}/compacted"):
-            m = re.fullmatch(r"upto=(\d+)(?:_open=(\d{4}-\d{2}-\d{2}))?", d)
-            if m and stored_table_ready(self.spark, f"{self.path}/compacted/{d}"):
-                found.append((int(m.group(1)), m.group(2), f"{self.path}/compacted/{d}"))
-        return max(found) if found else None
-
-    def _batch_rows(self) -> DataFrame | None:
-        if not _list_dirs(self.spark, self.batches_path):
-            return None
-        return self.spark.read.parquet(self.batches_path)
-
-    def _all_rows(self) -> DataFrame | None:
-        snap = self._latest_snapshot()
-        batches = self._batch_rows()
-        parts = []
-        if snap is not None:
-            upto, open_day, folder = snap
-            parts.append(self.spark.read.parquet(folder).select(*self.columns))
-            if batches is not None:
-                live = F.col("batch_id") > F.lit(upto)
-                if open_day is not None:
-                    live = live | (F.col(self.partition_col) >= F.lit(open_day).cast("date"))
-                batches = batches.where(live)
-        if batches is not None:
-            parts.append(batches.select(*self.columns))
-        if not parts:
-            return None
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+         .partitionBy(*parts).parquet(target))
 
     def read(self) -> DataFrame | None:
-        """One row per key: the row with the largest order columns over snapshot and live batches."""
-        rows = self._all_rows()
-        if rows is None:
+        """One row per key: the row with the largest order columns over the snapshot and the batches after it."""
+        generation = self._generation()
+        parts = [self.spark.read.parquet(folder).select(*self.columns) for part in ("snapshot", "batches")
+                 if path_exists(self.spark, folder := self._folder(part, generation))]
+        if not parts:
             return None
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return latest_per_key(rows, self.key, self.order, self.columns, self.smallest)
 
-    def compact(self, open_from=None) -> int | None:
-        """Replace the batches of closed days (before ``open_from``; all days when None) by one snapshot.
+    def compact(self) -> None:
+        """Write what readers see as the snapshot of a new generation, which later batches join.
 
-        The snapshot holds, per key, the winning row when it lies in a closed
-        day; batches of open days stay live, so later writes for them still
-        count. Returns the newest batch id the snapshot covers.
+        All rows go along, also of open days and without a day. Readers list
+        only the new generation from then on. Run it between batches: one
+        written meanwhile would stay in the old generation.
         """
-        batches = self._batch_rows()
-        if batches is None:
-            return None
-        upto = batches.agg(F.max("batch_id")).first()[0]
-        reduced = self.read()
-        name = f"upto={upto}"
-        if open_from is not None:
-            reduced = reduced.where(F.col(self.partition_col) < F.lit(str(open_from)).cast("date"))
-            name += f"_open={open_from}"
-        write_table(reduced, f"{self.path}/compacted/{name}", self.partition_col)
-        return upto
+        rows = self.read()
+        if rows is not None:
+            write_table(rows, self._folder("snapshot", self._generation() + 1), self.partition_col)
 
 
 class VersionedTable:

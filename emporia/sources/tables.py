@@ -2,34 +2,39 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("log_posts", "binlog_entries", "user_info", "sku_info", "base_province",
           "search_dictionary", "search_requests")
 
 
-# Tables whose rows carry JSON or nested change images: parsing them is the
-# CPU-heavy part of most jobs, so their scans are spread over all cores.
-PARSED_TABLES = ("log_posts", "binlog_entries")
-
-
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one input table from ``base_dir``; filters and projections push into the scan."""
-    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
-    return spread(df) if name in PARSED_TABLES else df
+    accept_repeated_members(spark)
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+
+
+def accept_repeated_members(spark: SparkSession) -> None:
+    """Let a JSON object name a member twice, as log bodies may; the last value wins."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least as many partitions as the cluster has cores.
+def covered_input(spark: SparkSession, base_dir: str, *names: str) -> str:
+    """A short tag of the tables' present files: it changes whenever a file is added, removed or rewritten.
 
-    A large table is read as many splits and is returned unchanged; a small
-    one (a single file of few row groups) is spread round-robin so that the
-    parsing that follows uses every core.
+    Stored tables carry the tag of what they were built from in their path, so
+    a changed input never meets an outdated table.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
+    jvm, found = spark.sparkContext._jvm, []
+    for name in names:
+        path = jvm.org.apache.hadoop.fs.Path(f"{base_dir.rstrip('/')}/{name}.parquet")
+        files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(path, True)
+        while files.hasNext():
+            f = files.next()
+            found.append(f"{name}/{f.getPath().getName()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -1,67 +1,78 @@
 """Replaying a stored table as a stream, in the order of its rows in the files.
 
-The table is staged as consecutive chunks, each written as its own folder in
-turn; a file stream source takes the oldest file first, so reading one file
-per trigger replays the rows in file order, micro-batch by micro-batch.
+One job stages the table as consecutive chunks, a file each. A file stream
+source takes the oldest file first, so chunks get modification times in their
+order, and reading one file per trigger replays the rows in file order,
+micro-batch by micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+import time
 
-_ROW_BITS = 33
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+# One task writes a chunk, so it has this many rows at most, however large the table.
+CHUNK_ROWS = 50_000
 
-def file_order(df: DataFrame) -> tuple[DataFrame, int]:
-    """Add ``_file_pos``: each row's 0-based position in file order; also returns the row count.
 
-    Read right after the scan, ``monotonically_increasing_id`` follows the
-    file order inside each scan partition; one count per partition gives the
-    offsets.
-    """
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
-    counts = sorted(tagged.groupBy("_pid").count().collect(), key=lambda r: r["_pid"])
-    offsets, running = [], 0
-    for row in counts:
-        offsets += [F.lit(row["_pid"]), F.lit(running)]
-        running += row["count"]
-    if not offsets:
-        return tagged.withColumn("_file_pos", F.lit(0).cast("bigint")).drop("_pid", "_mono"), 0
-    local = F.col("_mono") - F.shiftleft(F.col("_pid").cast("bigint"), _ROW_BITS)
-    return tagged.withColumn("_file_pos", F.create_map(*offsets)[F.col("_pid")] + local).drop("_pid", "_mono"), running
+def file_order(df: DataFrame) -> DataFrame:
+    """Add ``_file_pos`` to the rows of a scan: their 0-based position, file by file in order of path."""
+    rows = df.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    before = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy("_file").count().select("_file", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_start"))
+    return rows.join(starts, "_file").withColumn("_file_pos", F.col("_start") + F.col("_row")).drop("_file", "_row", "_start")
 
 
 class FileOrderStager:
-    """Stages the rows of a Parquet table as ``chunks`` consecutive chunk folders, in file order.
+    """Stages the rows of a Parquet table as consecutive chunk folders, in file order.
 
-    Chunks are written one at a time (``write``), so their files are ordered
-    by modification time; a replay can stage some chunks, run, and stage more.
+    ``release`` hands the next chunks to the stream, so that a replay can run
+    over some of them, stop, and go on with the rest. A table smaller than
+    ``chunks`` full ones is cut into that many parts.
     """
 
     def __init__(self, spark: SparkSession, source_path: str, folder: str, chunks: int):
-        self.spark, self.folder, self.chunks = spark, folder.rstrip("/"), chunks
+        self.spark, self.folder, self.released = spark, folder.rstrip("/"), 0
         self.source = spark.read.parquet(source_path)
-        rows, total = file_order(self.source)
-        width = max(1, -(-total // chunks))
-        # Kept while chunks are written, so each chunk does not re-read the table.
-        self.rows = rows.withColumn("_chunk", F.floor(F.col("_file_pos") / F.lit(width)).cast("int")).persist()
+        width = max(1, min(CHUNK_ROWS, -(-self.source.count() // chunks)))
+        rows = file_order(self.source).withColumn("_chunk", F.floor(F.col("_file_pos") / F.lit(width)))
+        (rows.repartition("_chunk").sortWithinPartitions("_chunk", "_file_pos").drop("_file_pos")
+         .write.partitionBy("_chunk").parquet(f"{self.folder}-staged"))
+        self.first_time = int(time.time() * 1000)
+        names = [s.getPath().getName() for s in self._list(f"{self.folder}-staged")]
+        self.waiting = sorted(int(n.split("=")[1]) for n in names if n.startswith("_chunk="))
 
     @property
     def schema(self):
         return self.source.schema
 
-    def write_rows(self, rows: DataFrame, chunk_id: int) -> None:
-        """Stage given rows (shaped like the table) as chunk ``chunk_id``."""
-        rows.select(*self.source.columns).coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/c{chunk_id:05d}")
-
-    def write(self, chunk_ids) -> None:
-        for c in chunk_ids:
-            (self.rows.where(F.col("_chunk") == c).orderBy("_file_pos").drop("_chunk", "_file_pos")
-             .coalesce(1).write.mode("overwrite").parquet(f"{self.folder}/c{c:05d}"))
-
-    def release(self) -> None:
-        self.rows.unpersist()
+    def _path(self, path: str):
+        return self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+
+    def _fs(self):
+        return self._path(self.folder).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _list(self, path: str):
+        return self._fs().listStatus(self._path(path))
+
+    def write_rows(self, rows: DataFrame) -> None:
+        """Stage given rows (shaped like the table) as one more chunk behind those released."""
+        rows.select(*self.source.columns).coalesce(1).write.parquet(f"{self.folder}/c{self.released:08d}")
+        self.released += 1
+
+    def release(self, n: int | None = None) -> None:
+        """Hand the next ``n`` chunks to the stream, or all that are left."""
+        now, self.waiting = self.waiting[:n], self.waiting[n:] if n is not None else []
+        fs = self._fs()
+        fs.mkdirs(self._path(self.folder))
+        for chunk in now:
+            target = f"{self.folder}/c{self.released:08d}"
+            for status in self._list(f"{self.folder}-staged/_chunk={chunk}"):
+                fs.setTimes(status.getPath(), self.first_time + self.released, -1)
+            fs.rename(self._path(f"{self.folder}-staged/_chunk={chunk}"), self._path(target))
+            self.released += 1
 
 
 def chunk_stream(spark: SparkSession, folder: str, schema, files_per_trigger: int = 1) -> DataFrame:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
+from emporia.functions.parsing import plain_decimal, whole_number
 from emporia.operators import activity, alerts, ingest, orders, sales, search, serving
+from emporia.sources.tables import accept_repeated_members
 from tests.builders import T0, action, entries, launch, line, order, posts, users
 
 DAY1 = T0.date()
@@ -204,10 +207,31 @@ def test_search_report_holds_total_facets_and_one_page(spark):
     assert sum(o.value for o in r.stats[1].options) == 12
 
 
-def test_a_body_naming_a_member_twice_is_quarantined_not_fatal(spark):
-    p = posts(spark, [(1, 1, '{"mid":"a","mid":"b","logType":"startup"}'), (2, 2, launch("m"))])
-    assert [r.post_id for r in ingest.ingest_logs(p).collect()] == [2]
-    assert [r.reason for r in ingest.quarantine_logs(p).collect()] == ["duplicate_keys"]
+# Made-up log bodies: what each must become once stamped, or None where it is no JSON object.
+BODIES = [
+    ('{"mid":"a"}', {"mid": "a"}), ("{}", {}), (' { "mid" : "a" } ', {"mid": "a"}),
+    ('{"mid":"a","mid":"b"}', {"mid": "b"}), ('{"ext":{"k":1,"k":2}}', {"ext": {"k": 2}}),
+    ('{"ext":{"k":1,"k":2},"ts":5}', {"ext": {"k": 2}}), ('{"ts":1,"mid":"a","ts":2}', {"mid": "a"}),
+    ('{"n":123456789012345678901234567890123456789012345}', {"n": 123456789012345678901234567890123456789012345}),
+    ('{"a":[1,{"ts":3}],"b":null}', {"a": [1, {"ts": 3}], "b": None}),
+    ('{"mid":"a"} junk', None), ('{"mid":"a"}{"mid":"b"}', None), ('{"a":1},{"b":2}', None), ('{"a":1},"b":{"c":2}', None),
+    ("{'mid':'a'}", None), ('{"mid":"a"', None), ("[1]", None), ('"text"', None), ("7", None), ("null", None), ("", None),
+]
+
+
+def test_exactly_the_bodies_that_are_json_objects_are_stamped(spark):
+    accept_repeated_members(spark)
+    p = posts(spark, [(i, 0, body) for i, (body, _) in enumerate(BODIES)])
+    stamped = {r.post_id: json.loads(r.value) for r in ingest.ingest_logs(p).collect()}
+    ms = int(T0.timestamp() * 1000)
+    assert stamped == {i: {**want, "ts": ms} for i, (_, want) in enumerate(BODIES) if want is not None}
+    assert {r.post_id for r in ingest.quarantine_logs(p).collect()} == {i for i, (_, w) in enumerate(BODIES) if w is None}
+
+
+def test_a_number_or_date_followed_by_a_newline_is_refused(spark):
+    row = spark.createDataFrame([("12.5\n", "7\n")], "a string, b string").select(
+        plain_decimal(F.col("a")).alias("a"), whole_number(F.col("b")).alias("b")).first()
+    assert row.a is None and row.b is None
 
 
 def test_windows_across_hour_groups_equal_a_brute_force_fan_out(spark):
@@ -242,11 +266,8 @@ def test_windows_across_hour_groups_equal_a_brute_force_fan_out(spark):
     assert got.exceptAll(brute).count() == 0 and brute.exceptAll(got).count() == 0
 
 
-def test_deep_pages_from_the_global_ranking_match_top_k_pages(spark, monkeypatch):
+def test_pages_continue_the_ranking(spark):
     words = spark.createDataFrame([], "word string")
     s = _sales_rows(spark, 12)
-    shallow = [search.search_page(s, words, "2024-06-07", "手机", p, 5).orderBy("rank").collect() for p in (2, 3)]
-    monkeypatch.setattr(search, "TOP_K_LIMIT", 0)
-    deep = [search.search_page(s, words, "2024-06-07", "手机", p, 5).orderBy("rank").collect() for p in (2, 3)]
-    assert [[r.order_detail_id for r in p] for p in deep] == [[r.order_detail_id for r in p] for p in shallow]
-    assert [[r.rank for r in p] for p in deep] == [[6, 7, 8, 9, 10], [11, 12]]
+    pages = [search.search_page(s, words, "2024-06-07", "手机", p, 5).orderBy("rank").collect() for p in (2, 3)]
+    assert [[r.rank for r in p] for p in pages] == [[6, 7, 8, 9, 10], [11, 12]]

@@ -123,7 +123,7 @@ def test_no_query_plan_runs_python_row_by_row(spark):
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, job.__name__
 
 
-def test_compacting_closed_days_keeps_later_writes_of_open_days(spark):
+def test_compaction_keeps_rows_without_a_day_and_joins_later_batches(spark):
     from emporia.operators import orders as ops
     from emporia.sources.store import KeyedStore
     from emporia.sources.tables import read_table
@@ -131,9 +131,29 @@ def test_compacting_closed_days_keeps_later_writes_of_open_days(spark):
     store = KeyedStore(spark, fresh(spark, "keyed"), ["id"], ["log_pos", "row_index"],
                        ops.FACT_COLUMNS + ["row_index"], "create_date")
     orders.write_fact_batches(entries, store, 500)
-    store.compact("2024-06-08")
+    store.compact()
+    store.compact()
     expected = spark_rows(ops.order_facts(ops.order_images(entries)))
-    assert_same(spark_rows(store.read().select(*ops.FACT_COLUMNS)), expected, "closed-day compaction")
+    assert_same(spark_rows(store.read().select(*ops.FACT_COLUMNS)), expected, "compaction")
+    later = store.read().limit(1).select(
+        *[F.lit(None).cast("date").alias(c) if c == "create_date" else F.lit("new").alias(c) if c == "id" else F.col(c)
+          for c in store.columns])
+    store.write_batch(later, 9)
+    store.compact()
+    assert store.read().count() == len(expected) + 1
+    orders.write_fact_batches(entries, store, 500)
+    assert_same(spark_rows(store.read().select(*ops.FACT_COLUMNS)), expected, "rebuild")
+
+
+def test_serving_follows_a_changed_input(spark):
+    from tests.builders import launch, posts
+    base = fresh(spark, "growing")
+    day = "2024-01-01"
+    posts(spark, [(1, 1, launch("m1"))]).write.parquet(f"{base}/log_posts.parquet")
+    activity.daily_active_devices(spark, base)
+    assert activity.dau_total(spark, base, day).first()[-1] == 1
+    posts(spark, [(2, 2, launch("m2"))]).write.mode("append").parquet(f"{base}/log_posts.parquet")
+    assert activity.dau_total(spark, base, day).first()[-1] == 2
 
 
 def test_replaying_a_batch_leaves_the_keyed_store_unchanged(spark):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from emporia.plans import activity, ingest, orders, sales
+from emporia.session import new_run_dir
 from emporia.streaming import replays
 from tests.compare import assert_same, spark_rows
 from tests.conftest import table_dir
@@ -38,3 +39,14 @@ def test_topic_source_consumes_every_published_record(spark):
     consumed = replays.topic_source(spark, base).select("topic", "value")
     published = ingest.log_ingest(spark, base).select("topic", "value")
     assert_same(spark_rows(consumed), spark_rows(published), "topic_source")
+
+
+def test_a_replay_follows_the_files_of_a_table(spark):
+    base = new_run_dir(spark, table_dir("sf0.001"), "three-files")
+    posts = spark.read.parquet(f"{table_dir('sf0.001')}/log_posts.parquet")
+    last = posts.agg(F.max("post_id")).first()[0]
+    for low, high in ((0.0, 0.1), (0.1, 0.75), (0.75, 1.1)):
+        part = posts.where((F.col("post_id") >= low * last) & (F.col("post_id") < high * last)).orderBy("post_id")
+        part.coalesce(1).write.parquet(f"{base}/log_posts.parquet/part={low}")
+    assert_same(spark_rows(replays.stream_daily_active(spark, base)), spark_rows(activity.daily_active_devices(spark, base)),
+                "three files")
