@@ -177,6 +177,13 @@ def _families(lists: DataFrame) -> DataFrame:
             .groupBy("class").agg(F.max_by("family", F.struct("count", "family")).alias("family")))
 
 
+def _merged(families: DataFrame) -> DataFrame:
+    """Families whose most typical class is itself in another family join that one."""
+    onward = families.select(F.col("class").alias("family"), F.col("family").alias("onward"))
+    return staged(families.join(onward, "family", "left").select("class", F.coalesce("onward", "family").alias("family")),
+                  "families")
+
+
 def _links_in_families(families: DataFrame, sets: DataFrame) -> DataFrame:
     """Search each family as a group; a large one as all pairs of its blocks, none of them large."""
     sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / GROUP_TEXTS).alias("blocks"), F.count(F.lit(1)).alias("size"))
@@ -238,7 +245,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = staged(texts.join(chosen, "doc_id").select("class", "text").mapInArrow(
         _whole_sets, "class bigint, n bigint, shingles array<bigint>"), "shingle-sets")
 
-    families = staged(_families(lists), "families")
+    families = _merged(_merged(staged(_families(lists), "families")))
     components = connected_components(
         _links_in_families(families, sets).unionByName(_links_between_families(lists, families, sets)))
 

@@ -122,8 +122,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
     same = Window.partitionBy("symbol")
     symbols = texts.mapInArrow(_symbols, "kind bigint, symbols array<bigint>").select("kind", F.explode("symbols").alias("symbol"))
-    shared = (symbols.select("*", F.min("kind").over(same).alias("low"), F.max("kind").over(same).alias("high"))
-              .where("low != high").groupBy("kind").agg(F.collect_set("symbol").alias("symbols")))
+    shared = staged(symbols.select("*", F.min("kind").over(same).alias("low"), F.max("kind").over(same).alias("high"))
+                    .where("low != high").groupBy("kind").agg(F.collect_set("symbol").alias("symbols")), "shared-symbols")
     suspects = staged(texts.join(shared.join(firsts, "kind"), "doc_id"), "shared-texts")
 
     alike = Window.partitionBy("passage")
