@@ -153,8 +153,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, model: LanguageModel | None, least_score: float = 0.4) -> DataFrame:
-    """The documents with a language that the model recognises, with all their columns; all of them without a model."""
+def in_known_language(docs: DataFrame, model: LanguageModel | None, above: float = 0.0) -> DataFrame:
+    """The documents whose language has a score ``above`` the limit, with all their columns; all without a model.
+
+    The default drops only texts without a letter: short clean texts can have low scores.
+    """
     if model is None:
         return docs
     shared, text = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
@@ -164,5 +167,5 @@ def in_known_language(docs: DataFrame, model: LanguageModel | None, least_score:
             texts = batch.column(text).to_pylist()
             for rows in slices(np.fromiter((len(t or "") for t in texts), np.int64, len(texts)), 4 << 20):
                 _, scores = predict(shared.value, texts[rows])
-                yield batch.slice(rows.start, rows.stop - rows.start).filter(pa.array(scores >= least_score))
+                yield batch.slice(rows.start, rows.stop - rows.start).filter(pa.array(scores > above))
     return docs.mapInArrow(run, docs.schema)
