@@ -41,7 +41,7 @@ def store_alerts(windows: DataFrame, store: KeyedStore, batch_id: int, replace_a
 def coupon_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Throttled alerts written to the keyed store and read back, one per device and minute."""
     store = alert_store(spark, f"{workspace(spark, base_dir)}/coupon_alerts")
-    windows = alerts.coupon_alert_windows(_events(spark, base_dir))
+    windows = alerts.coupon_alert_windows(_events(spark, base_dir), last_of_minute=True)
     store_alerts(windows, store, 0, replace_all=True)
     stored = store.read()
     if stored is None:
