@@ -170,10 +170,10 @@ def facet_share(hits: DataFrame) -> DataFrame:
 def search_requests_answer(requests: DataFrame, sales: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Answer every logged search request in one batch: status, total hits and rows on the page.
 
-    Requests are reduced to distinct (day, token set) queries. Each query is
-    joined only to the postings of its rarest token on that day, and the
-    candidates are checked for the remaining tokens, so the work per query is
-    bounded by its most selective token rather than by the day's rows.
+    Requests are reduced to distinct (day, token set) queries, and sales to
+    row counts per day and product name, so the search grows with the range
+    of products and not with sales. Each query meets only the names that hold
+    its rarest token; those are checked for the remaining tokens.
     """
     pattern = dictionary_pattern(dictionary)
     valid_date = F.col("date").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z") & F.col("date").try_cast("date").isNotNull()
@@ -186,8 +186,9 @@ def search_requests_answer(requests: DataFrame, sales: DataFrame, dictionary: Da
                            F.sort_array(F.array_distinct(tokenize(F.col("keyword"), pattern))).alias("q"))
     queries = reqs.where((F.col("status") == "ok") & (F.size("q") > 0)).select("day", "q").distinct()
 
-    docs = sales.select("dt", "order_detail_id", tokenize(F.col("sku_name"), pattern).alias("tokens"))
-    postings = docs.select("dt", "order_detail_id", "tokens", F.explode(F.array_distinct("tokens")).alias("token"))
+    names = (sales.groupBy("dt", "sku_name").agg(F.count(F.lit(1)).alias("rows"))
+             .select("dt", "rows", tokenize(F.col("sku_name"), pattern).alias("tokens")))
+    postings = names.select("dt", "rows", "tokens", F.explode(F.array_distinct("tokens")).alias("token"))
     doc_freq = postings.groupBy("dt", "token").agg(F.count(F.lit(1)).alias("df"))
     q_terms = queries.select("day", "q", F.explode("q").alias("token"))
     q_df = q_terms.join(doc_freq, (q_terms["day"] == doc_freq["dt"]) & (q_terms["token"] == doc_freq["token"]), "left") \
@@ -197,7 +198,7 @@ def search_requests_answer(requests: DataFrame, sales: DataFrame, dictionary: Da
     cands = rarest.where(F.col("df") > 0).join(
         postings, (rarest["day"] == postings["dt"]) & (rarest["token"] == postings["token"]), "inner")
     totals = (cands.where(F.forall("q", lambda t: F.array_contains(F.col("tokens"), t)))
-              .groupBy("day", "q").agg(F.count(F.lit(1)).alias("hits")))
+              .groupBy("day", "q").agg(F.sum("rows").alias("hits")))
     answered = reqs.join(totals, ["day", "q"], "left")
     total = F.when(F.col("status") == "ok", F.coalesce(F.col("hits"), F.lit(0))).cast("bigint")
     skip = (F.col("startpage").cast("bigint") - 1) * F.col("size")
