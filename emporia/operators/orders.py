@@ -113,19 +113,19 @@ def order_lines_from(records: DataFrame) -> DataFrame:
         "arrival_time")
 
 
-def order_change_events(entries: DataFrame) -> DataFrame:
-    """Inserts, updates and deletes of orders as (id, log_pos, row_index, op, image) events."""
+def order_change_events(entries: DataFrame, extra: list[str] | None = None) -> DataFrame:
+    """Inserts, updates and deletes of orders as typed events; ``extra`` entry columns are carried along."""
     kept = entries.where(ingest.kept_entry(("order_info",), ("INSERT", "UPDATE", "DELETE")))
     rows = ingest.flatten_rows(ingest.distinct_entries(kept))
     image = F.when(F.col("event_type") == "DELETE", after_map(F.col("row.before"))) \
         .otherwise(after_map(F.col("row.after")))
     events = rows.select("log_pos", F.col("row_index").cast("int").alias("row_index"),
-                         F.col("event_type").alias("op"), image.alias("image"))
+                         F.col("event_type").alias("op"), image.alias("image"), *(extra or []))
     return events.select(F.try_element_at("image", F.lit("id")).alias("id"), "log_pos", "row_index", "op",
                          F.try_element_at("image", F.lit("order_status")).alias("order_status"),
                          F.try_element_at("image", F.lit("operate_time")).alias("operate_time"),
                          F.try_element_at("image", F.lit("user_id")).alias("user_id"),
-                         plain_decimal(F.try_element_at("image", F.lit("total_amount"))).alias("total_amount")
+                         plain_decimal(F.try_element_at("image", F.lit("total_amount"))).alias("total_amount"), *(extra or [])
                          ).where(F.col("id").isNotNull())
 
 
