@@ -10,9 +10,10 @@ partner in the other half. Common passages make long lists, so texts that
 merely quote one don't meet often enough.
 
 Verification. Sets gather by family, the most typical set that they share
-lists with: for near copies mostly the text they were made from. Within a
-family inverted lists over whole sets are searched: a text's short lists are
-merged, its long ones only probed for what the merge found. The few pairs
+lists with: for near copies mostly the text they were made from. Texts that
+don't link with it search inverted lists over the family's whole sets: a
+text's short lists are merged, its long ones only probed for what the merge
+found. The few pairs
 that meet across families are compared directly.
 
 Sets that are equal are one class throughout, and a search leaves out what it
@@ -37,6 +38,8 @@ from emporia.llm.words import run_hashes, split_words, word_hashes
 SHINGLE_WORDS = 5
 # Texts that are searched together in one task's memory.
 GROUP_TEXTS = 1000
+# What a text does in a group: it is known to link with the family's typical text, is only listed, or seeks its links.
+SETTLED, LISTED, SEEKER = range(3)
 
 
 def least_overlap(a, b):
@@ -146,12 +149,12 @@ class InvertedLists:
         return found[totals >= needed]
 
 
-def _linked(classes: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect all texts of a group which its links connect; those inside a component are not sought twice."""
-    lists, component, links = InvertedLists(sets), np.arange(len(sets)), []
-    for query in range(1, len(sets)):
-        earlier = np.arange(len(sets)) < query
-        for hit in lists.search(query, earlier & (component != component[query])).tolist():
+def _linked(classes: list[int], sets: list[np.ndarray], roles: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect the seekers of a group with all they link with; those inside a component are not sought twice."""
+    lists, component, links = InvertedLists(sets), np.where(roles == SETTLED, -1, np.arange(len(sets))), []
+    for query in np.flatnonzero(roles == SEEKER).tolist():
+        others = (roles != SEEKER) | (np.arange(len(sets)) < query)
+        for hit in lists.search(query, others & (component != component[query])).tolist():
             if component[hit] != component[query]:
                 links.append((classes[query], classes[hit]))
                 component[component == component[query]] = component[hit]
@@ -159,7 +162,7 @@ def _linked(classes: list[int], sets: list[np.ndarray]) -> list[tuple[int, int]]
 
 
 def _group_links(group: pa.Table) -> pa.Table:
-    links = _linked(group["class"].to_pylist(), [s.values.to_numpy() for s in group["shingles"]])
+    links = _linked(group["class"].to_pylist(), [s.values.to_numpy() for s in group["shingles"]], group["role"].to_numpy())
     return pa.table({k: pa.array([x[i] for x in links], pa.int64()) for i, k in enumerate("ab")})
 
 
@@ -185,14 +188,29 @@ def _merged(families: DataFrame) -> DataFrame:
 
 
 def _links_in_families(families: DataFrame, sets: DataFrame) -> DataFrame:
-    """Search each family as a group; a large one as all pairs of its blocks, none of them large."""
-    sizes = families.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / GROUP_TEXTS).alias("blocks"), F.count(F.lit(1)).alias("size"))
-    block = F.pmod("class", "blocks")
-    groups = (families.join(sizes.where("size > 1"), "family")
-              .select("class", "family", block.alias("block"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-              .join(sets, "class"))
-    return groups.groupBy("family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")).applyInArrow(
-        _group_links, "a bigint, b bigint")
+    """Compare each family with its most typical text; only texts that don't link with it are searched for.
+
+    Copies of one text are settled by the comparison, one by one. Each block
+    of the others then seeks among blocks of the whole family.
+    """
+    typical = sets.select(F.col("class").alias("b"), F.col("shingles").alias("b_set"))
+    settled = staged(families.where("class != family").join(sets, "class").join(typical, F.col("family") == F.col("b")).select(
+        F.col("class").alias("a"), "b", F.col("shingles").alias("a_set"), "b_set").mapInArrow(_pair_links, "a bigint, b bigint"),
+        "typical-links")
+
+    members = families.join(settled.select(F.col("a").alias("class"), F.lit(True).alias("settled")), "class", "left").select(
+        "class", "family", (F.col("settled").isNotNull() | (F.col("class") == F.col("family"))).alias("settled"))
+    blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / GROUP_TEXTS).alias("blocks"),
+                                           F.ceil(F.count_if(~F.col("settled")) / GROUP_TEXTS).alias("seeking"))
+    members = members.join(blocks.where("seeking > 0"), "family")
+    listed_in = members.select("class", "family", F.when(F.col("settled"), SETTLED).otherwise(LISTED).alias("role"),
+                               F.pmod("class", "blocks").alias("block"),
+                               F.explode(F.sequence(F.lit(0), F.col("seeking") - 1)).alias("seeker"))
+    seekers = members.where(~F.col("settled")).select(
+        "class", "family", F.lit(SEEKER).alias("role"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+        F.pmod("class", "seeking").alias("seeker"))
+    return settled.unionByName(listed_in.unionByName(seekers).join(sets, "class").groupBy("family", "block", "seeker").applyInArrow(
+        _group_links, "a bigint, b bigint").where("a != b"))
 
 
 def _links_between_families(lists: DataFrame, families: DataFrame, sets: DataFrame) -> DataFrame:
