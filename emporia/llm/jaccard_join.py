@@ -1,20 +1,23 @@
 """Near-duplicate documents: an exact Jaccard join on word shingles.
 
 Documents link when their sets of 5-word shingles have a Jaccard similarity
-of at least 3/4. The join is a T-occurrence search (DivideSkip) in two steps.
+of at least 3/4.
 
-Candidates. Every set puts the lowest-hashed third of its shingles into
-inverted lists. Linked sets share at least ``least_common(n)`` list entries.
-A set leaves out half as many, its longest lists, and so still meets every
-partner in the other half. Common passages make long lists, so texts that
-merely quote one don't meet often enough.
+The join is a T-occurrence search (DivideSkip). A set must share three
+quarters of its shingles with any partner, so it may set aside its longest
+inverted lists, all but one of those it needs, and still meets every partner
+in one of its short lists.
+
+Candidates. A first look at the lowest-hashed third of all shingles drops the
+sets that share too few of them with others. The rest get lists of their whole
+sets; those that share less than three quarters with others go. That settles
+texts which merely quote common passages.
 
 Verification. Sets gather by family, the most typical set that they share
-lists with: for near copies mostly the text they were made from. Texts that
-don't link with it search inverted lists over the family's whole sets: a
+short lists with: for near copies mostly the text they were made from. Texts
+that don't link with it search inverted lists over the family's whole sets: a
 text's short lists are merged, its long ones only probed for what the merge
-found. The few pairs
-that meet across families are compared directly.
+found. The few pairs that meet across families are compared directly.
 
 Sets that are equal are one class throughout, and a search leaves out what it
 already knows to be in the same component.
@@ -57,9 +60,9 @@ def least_common(n: Column) -> Column:
     return F.ceil(n * 3 / 50)
 
 
-def left_out(n: Column) -> Column:
-    """How many of its longest lists a set leaves out."""
-    return F.floor((least_common(n) - 1) / 2)
+def least_shared(n: Column) -> Column:
+    """Shingles that a set of ``n`` shares with any partner: three quarters."""
+    return F.ceil(n * 3 / 4)
 
 
 def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
@@ -101,8 +104,9 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of the classes that the texts were chosen for; another text under the same id isn't meant."""
     for keys, sets in _sets(batches):
-        yield _with_lists(dict(zip(keys, sets)), lambda s: s)
+        yield _with_lists({k: s for k, s in zip(keys, sets) if _class_id(s) == k}, lambda s: s)
 
 
 def _with_lists(sets: dict[int, np.ndarray], part) -> pa.RecordBatch:
@@ -214,54 +218,62 @@ def _links_in_families(families: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _links_between_families(lists: DataFrame, families: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare all pairs of different families that meet often enough in the lists that one of them kept."""
-    rows = lists.join(families, "class")
+    """Compare all pairs of different families that meet in a short list."""
+    rows = lists.join(families, "class").select("shingle", "class", "n", "family")
     main = rows.groupBy("shingle", "family").count().groupBy("shingle").agg(
-        F.max_by("family", "count").alias("main"), F.count(F.lit(1)).alias("families"))
+        F.max_by("family", F.struct("count", "family")).alias("main"), F.count(F.lit(1)).alias("families"))
     rows = staged(rows.join(main.where("families > 1"), "shingle"), "open-lists")
     # Of two families one isn't the list's main one; starting there spares a large family's inner pairs.
-    outside = rows.where("family != main").select(
-        "shingle", *(F.col(c).alias(f"{c}_") for c in ("class", "n", "short", "family")))
-    met = [outside.where("short_").join(rows, "shingle"), outside.join(rows.where("short"), "shingle")]
+    outside = rows.where("family != main").select("shingle", *(F.col(c).alias(f"{c}_") for c in ("class", "n", "family")))
     fits = (F.col("family") != F.col("family_")) & (F.col("n") * 4 >= F.col("n_") * 3) & (F.col("n_") * 4 >= F.col("n") * 3)
-    # Both joins can find a pair in one list, and each from both ends, so a pair counts up to four times.
-    pairs = (met[0].where(fits).unionByName(met[1].where(fits))
-             .groupBy(F.least("class", "class_").alias("a"), F.greatest("class", "class_").alias("b"))
-             .agg(F.count(F.lit(1)).alias("met"), F.least(F.min("n"), F.min("n_")).alias("n"))
-             .where(F.col("met") >= least_common(F.col("n")) - left_out(F.col("n"))).select("a", "b"))
+    pairs = outside.join(rows, "shingle").where(fits).select(
+        F.least("class", "class_").alias("a"), F.greatest("class", "class_").alias("b")).distinct()
     first, second = (sets.select(F.col("class").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
     return pairs.join(first, "a").join(second, "b").select("a", "b", "a_set", "b_set").mapInArrow(_pair_links, "a bigint, b bigint")
 
 
+def _suspects(texts: DataFrame) -> DataFrame:
+    """The classes that share enough of their lowest-hashed shingles with others to have a partner."""
+    same = Window.partitionBy("shingle")
+    entries = texts.mapInArrow(_entries, "class bigint, n bigint, shingles array<bigint>").select(
+        "class", "n", F.explode("shingles").alias("shingle"))
+    shared = entries.select("*", F.min("class").over(same).alias("low"), F.max("class").over(same).alias("high")).where("low != high")
+    return staged(shared.groupBy("class", "n").agg(F.count_distinct("shingle").alias("shared"))
+                  .where(F.col("shared") >= least_common(F.col("n"))).select("class"), "suspects")
+
+
+def _short_lists(sets: DataFrame) -> DataFrame:
+    """The short lists of all sets that share three quarters of their shingles with others.
+
+    Shingles that no other set has are the shortest lists and are left out.
+    A set is the more ``typical`` the longer its lists are.
+    """
+    own = Window.partitionBy("class")
+    lengths = sets.select("class", "n", F.explode("shingles").alias("shingle")).withColumn(
+        "length", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("length > 1")
+    return staged(lengths.withColumn("place", F.row_number().over(own.orderBy("length", "shingle")))
+                  .withColumn("shared", F.count(F.lit(1)).over(own))
+                  .withColumn("typical", F.sum("length").over(own) / F.col("n"))
+                  .where(F.col("place") <= F.col("shared") - least_shared(F.col("n")) + 1)
+                  .select("shingle", "class", "n", "typical"), "short-lists")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
     ``component_id`` is the smallest doc_id reachable by links. Null texts and
     texts without words link with nothing, not even each other. Equal texts
-    are linked; rows that repeat a ``doc_id`` give a row each. No rows give no
+    are linked; rows that repeat a ``doc_id`` give a row each. Rows without a
+    ``doc_id`` link only through an equal text that has one. No rows give no
     rows.
     """
     texts = docs.select("doc_id", "text")
     summaries = staged(texts.mapInArrow(_summaries, "doc_id bigint, n_shingles bigint, class bigint"), "shingle-counts")
 
-    entries = texts.mapInArrow(_entries, "class bigint, n bigint, shingles array<bigint>").select(
-        "class", "n", F.explode("shingles").alias("shingle"))
-    same = Window.partitionBy("shingle")
-    shared = staged(entries.select("*", F.min("class").over(same).alias("low"), F.max("class").over(same).alias("high"),
-                                   F.count(F.lit(1)).over(same).alias("length"))
-                    .where("low != high").groupBy("class", "shingle").agg(F.first("n").alias("n"), F.first("length").alias("length")),
-                    "shared-shingles")
-    own = Window.partitionBy("class")
-    lists = staged(shared.withColumn("entries", F.count(F.lit(1)).over(own))
-                   .withColumn("place", F.row_number().over(own.orderBy(F.desc("length"), "shingle")))
-                   .withColumn("typical", F.sum("length").over(own) / F.col("n"))
-                   .where(F.col("entries") >= least_common(F.col("n")))
-                   .select("shingle", "class", "n", "typical", (F.col("place") > left_out(F.col("n"))).alias("short")), "lists")
-
-    chosen = (summaries.join(lists.select("class").distinct(), "class", "left_semi").groupBy("class").agg(
-        F.min("doc_id").alias("doc_id")))
+    chosen = summaries.join(_suspects(texts), "class", "left_semi").groupBy("class").agg(F.min("doc_id").alias("doc_id"))
     sets = staged(texts.join(chosen, "doc_id").select("class", "text").mapInArrow(
         _whole_sets, "class bigint, n bigint, shingles array<bigint>"), "shingle-sets")
+    lists = _short_lists(sets)
 
     families = _merged(_merged(staged(_families(lists), "families")))
     components = connected_components(
