@@ -58,8 +58,3 @@ def after_map(image: Column) -> Column:
     names = F.transform(pairs, lambda x: x["name"])
     last = F.filter(pairs, lambda x, i: i == F.size(pairs) - F.array_position(F.reverse(names), x["name"]))
     return F.map_from_entries(F.transform(last, lambda x: F.struct(x["name"].alias("k"), x["value"].alias("v"))))
-
-
-def records_to_json(*cols) -> Column:
-    """Encode the given columns of each record as one JSON object text (for topics and responses)."""
-    return F.to_json(F.struct(*cols))

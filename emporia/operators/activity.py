@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from emporia.functions.time import utc_date
+from emporia.functions.time import report_dates, utc_date
 
 DAU_COLUMNS = ["log_date", "mid", "uid", "app_id", "area", "os", "channel", "log_type", "version",
                "ts", "log_hour", "post_id"]
@@ -93,8 +93,7 @@ def dau_hourly_filled(dau: DataFrame, day) -> DataFrame:
 
 def dau_today_vs_yesterday(dau: DataFrame, day) -> DataFrame:
     """24 rows: first launches per hour on the day and on the day before, from one two-day scan."""
-    d = _as_date(day)
-    y = d - _dt.timedelta(days=1)
+    d, y = report_dates(day)
     two_days = dau.where(F.col("log_date").isin(d, y))
     per_hour = two_days.groupBy("log_hour").agg(
         F.count_if(F.col("log_date") == F.lit(d)).alias("today"),

@@ -59,6 +59,18 @@ def ingest_logs(posts: DataFrame) -> DataFrame:
             .select("post_id", "received_at", "log_date", "topic", "value"))
 
 
+def topic_posts(records: DataFrame) -> DataFrame:
+    """Records of the log topics (``value``) as posts again, for every operator that takes posts.
+
+    The stamp in the record is the receive time. Topics carry no post number,
+    so a hash of the record stands for it, the same whenever it is read again.
+    """
+    return records.select(
+        F.xxhash64("value").alias("post_id"),
+        F.timestamp_millis(F.get_json_object("value", "$.ts").cast("bigint")).alias("received_at"),
+        F.col("value").alias("body"))
+
+
 def quarantine_logs(posts: DataFrame) -> DataFrame:
     """Posts that are not JSON objects, with the reason."""
     reason = (F.when(F.col("body").isNull() | (F.trim("body") == ""), F.lit("empty_body"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from emporia.functions.masking import mask_name, mask_phone
 from emporia.functions.parsing import after_map, plain_decimal
-from emporia.functions.time import order_date_hour
+from emporia.functions.time import order_date_hour, report_dates
 from emporia.operators import ingest
 
 AMOUNT = "decimal(20,2)"
@@ -165,8 +165,7 @@ def order_amount_hourly(facts: DataFrame, day) -> DataFrame:
 def amount_today_vs_yesterday(facts: DataFrame, day) -> DataFrame:
     """24 rows: ordered amount per hour on the day and on the day before, from one two-day scan."""
     from emporia.operators.activity import fill_hours
-    d = _as_date(day)
-    y = d - _dt.timedelta(days=1)
+    d, y = report_dates(day)
     per_hour = (facts.where(F.col("create_date").isin(d, y)).groupBy("create_hour").agg(
         F.sum(F.when(F.col("create_date") == F.lit(d), F.col("total_amount"))).alias("today"),
         F.sum(F.when(F.col("create_date") == F.lit(y), F.col("total_amount"))).alias("yesterday")))

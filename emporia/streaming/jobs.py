@@ -1,9 +1,10 @@
 """Streaming jobs over log posts and the change feed.
 
 Each ``start_*`` function takes a streaming DataFrame shaped like the input
-table (from a broker through :func:`emporia.sources.topics.topic_source`, or a
-file replay) and starts the query; the results land in keyed stores under
-``out_dir`` and are read with the matching ``read_*`` function.
+table and starts the query; the results land in keyed stores under ``out_dir``
+and are read with the matching ``read_*`` function. The ingest jobs publish to
+topics; what :func:`emporia.sources.topics.topic_source` reads from the log
+topics feeds the log jobs by way of :func:`emporia.operators.ingest.topic_posts`.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from emporia.functions.time import utc_date
 from emporia.operators import activity, alerts, ingest, orders, sales
 from emporia.sources.store import KeyedStore
+from emporia.sources.topics import publish_to_topics
 from emporia.streaming import DEFAULT_TRIGGER
 
 LOG_LATENESS = "3 hours"
@@ -34,9 +36,18 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partition_by: list[str
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by, "batch_id").format(fmt).save(path))
 
 
+def _publish(records: DataFrame, out: str, batch_id: int, kafka_options: dict[str, str] | None) -> None:
+    """To the broker when its options are given (a retried batch is sent again), otherwise to topic folders."""
+    if kafka_options:
+        publish_to_topics(records, f"{out}/topics", kafka_options)
+    else:
+        _write_batch(records, f"{out}/topics", batch_id, ["topic"])
+
+
 # ------------------------------------------------------------------ log ingest
 
-def start_log_ingest(posts: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def start_log_ingest(posts: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
+                     kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Stamp, archive by day, publish to topics and quarantine, micro-batch by micro-batch."""
     out = out_dir.rstrip("/")
 
@@ -44,7 +55,7 @@ def start_log_ingest(posts: DataFrame, out_dir: str, checkpoint: str, trigger: d
         batch.persist()
         records = ingest.ingest_logs(batch).persist()
         _write_batch(records.select("value", "log_date"), f"{out}/archive", batch_id, ["log_date"], "text")
-        _write_batch(records, f"{out}/topics", batch_id, ["topic"])
+        _publish(records, out, batch_id, kafka_options)
         records.unpersist()
         _write_batch(ingest.quarantine_logs(batch), f"{out}/quarantine", batch_id, [])
         batch.unpersist()
@@ -60,13 +71,13 @@ def read_log_ingest(spark, out_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ change feed
 
 def start_cdc_ingest(entries: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
-                     lateness: str = FEED_LATENESS) -> StreamingQuery:
+                     lateness: str = FEED_LATENESS, kafka_options: dict[str, str] | None = None) -> StreamingQuery:
     """Flatten kept entries to the two topics; redelivered log positions are dropped with watermarked state."""
     out = out_dir.rstrip("/")
     unique = entries.withWatermark("executed_at", lateness).dropDuplicatesWithinWatermark(["log_pos"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(ingest.cdc_ingest(batch), f"{out}/topics", batch_id, ["topic"])
+        _publish(ingest.cdc_ingest(batch), out, batch_id, kafka_options)
 
     return _start(unique, handle, checkpoint, trigger, "cdc_ingest")
 

@@ -6,7 +6,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from emporia.functions import mask_name, mask_phone, plain_decimal, stamp_receive_time, tokenize, user_age
+from emporia.functions import (mask_name, mask_phone, plain_decimal, report_dates, stamp_receive_time, tokenize,
+                               user_age)
 from emporia.functions.text import dictionary_pattern
 
 
@@ -41,6 +42,10 @@ def test_age_uses_whole_365_day_periods(spark):
     assert [r[0] for r in df.select(user_age(F.col("b"), F.col("d"))).collect()] == [19, 20, None]
 
 
+def test_report_dates_cross_a_year():
+    assert report_dates("2024-01-01") == (dt.date(2024, 1, 1), dt.date(2023, 12, 31))
+
+
 def test_plain_decimal(spark):
     df = one_col(spark, ["12.50", "", "1,234.00", "abc", "7", None, "0.125"])
     got = [r[0] for r in df.select(plain_decimal(F.col("v"))).collect()]

@@ -5,9 +5,11 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from emporia.operators import ingest as ingest_operators
 from emporia.plans import activity, ingest, orders, sales
 from emporia.session import new_run_dir
-from emporia.streaming import replays
+from emporia.sources.topics import topic_source
+from emporia.streaming import jobs, replays
 from tests.compare import assert_same, spark_rows
 from tests.conftest import table_dir
 
@@ -41,6 +43,18 @@ def test_topic_source_consumes_every_published_record(spark):
     assert_same(spark_rows(consumed), spark_rows(published), "topic_source")
 
 
+def test_daily_active_devices_from_the_log_topics(spark):
+    base = table_dir("sf0.001")
+    run = new_run_dir(spark, base, "from-topics")
+    published, _ = replays.replay(spark, base, "log_posts", "published", jobs.start_log_ingest)
+    for _ in ("first start", "restart"):
+        stream = topic_source(spark, ["startup", "event"], folder=f"{published}/topics")
+        jobs.start_daily_active(ingest_operators.topic_posts(stream), f"{run}/out", f"{run}/checkpoint",
+                                replays.AVAILABLE_NOW).awaitTermination()
+        assert_same(spark_rows(jobs.read_daily_active(spark, f"{run}/out").drop("post_id")),
+                    spark_rows(activity.daily_active_devices(spark, base).drop("post_id")), "from topics")
+
+
 def test_a_replay_follows_the_files_of_a_table(spark):
     base = new_run_dir(spark, table_dir("sf0.001"), "three-files")
     posts = spark.read.parquet(f"{table_dir('sf0.001')}/log_posts.parquet")
