@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -173,7 +174,6 @@ def test_pre_tokens_equal_the_split_pattern():
 def test_scores_follow_the_backoff_rule(spark):
     rows = spark.createDataFrame([(1, "a b a b"), (2, "a b c"), (3, None), (4, "")], "doc_id bigint, text string")
     got = by_id(lm_score.score_documents(rows))
-    import math
     # Counts: start 2, a 3 (a starts a pair 3 times), b 3 (twice), c 1; 7 words. "b a" stands in one document only.
     expected = math.log(1 / 2) + 2 * math.log(1 / 3) + math.log(0.4 * 3 / 7)
     assert got[1].log_score == pytest.approx(expected) and got[1].n_words == 4
@@ -181,6 +181,31 @@ def test_scores_follow_the_backoff_rule(spark):
     assert (got[3].n_words, got[3].log_score, got[3].mean_log_score) == (0, 0.0, None) and len(got) == 4
 
 
+def test_rare_words_are_told_apart(spark):
+    # Made-up texts: 5,000 words that two documents share, and 300 words that stand in one document only.
+    common = " ".join(f"w{i}" for i in range(5000))
+    rows = [(1, common), (2, common), (3, " ".join(f"own{i}" for i in range(300)))]
+    got = by_id(lm_score.score_documents(spark.createDataFrame(rows, "doc_id bigint, text string")))
+    assert got[1].log_score == pytest.approx(math.log(1 / 3) + 4999 * math.log(1 / 2))
+    assert got[3].mean_log_score == pytest.approx(math.log(0.4 / 10_300))
+
+
+def test_scores_do_not_depend_on_slices(spark, docs, texts, monkeypatch):
+    words = {i: [w.lower() for w in WORD.findall(t or "")] for i, t in texts.items()}
+    pairs = {i: Counter(zip([None, *w], w)) for i, w in words.items()}
+    known, single = sum(pairs.values(), Counter()), Counter(w for ws in words.values() for w in ws)
+    before = Counter()
+    for (first, _), n in known.items():
+        before[first] += n
+    monkeypatch.setattr(lm_score, "BATCH_BYTES", 5000)
+    got = by_id(lm_score.score_documents(docs))
+    assert got.keys() == texts.keys()
+    for i, own in pairs.items():
+        expected = sum(n * math.log((known[p] - n) / before[p[0]] if known[p] > n else 0.4 * single[p[1]] / single.total())
+                       for p, n in own.items())
+        assert got[i].n_words == len(words[i]) and got[i].log_score == pytest.approx(expected)
+
+
 def test_languages_of_held_out_texts(spark):
     base = f"{os.environ['TEST_DATA_DIR']}/sf0.01/documents.parquet"
     docs = spark.read.parquet(base)
