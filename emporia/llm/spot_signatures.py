@@ -2,7 +2,9 @@
 
 A signature is a common word and the next two content words after it, with
 any further common words between them. Running prose has one at nearly every
-common word, while navigation and boilerplate have few. A document's
+common word. Where common words are missing, as in tables and lists, runs of
+three words are signatures too. Both depend on a few words around them only,
+so unchanged parts keep theirs whatever is edited elsewhere. A document's
 fingerprint is its set of signatures, kept as sorted 32-bit hashes.
 """
 
@@ -18,29 +20,37 @@ ANCHORS = (
     "au avec dans de des du elle en est et il la le les par pas pour que qui sur un une "
     "al como con del el ella es los las más no para por se su una y").split()
 
-_COMMON = "(?:" + "|".join(dict.fromkeys(ANCHORS)) + ") "
-_SPOT = f"(?<![^ ])(?=({_COMMON}(?:{_COMMON})*+[^ ]+ (?:{_COMMON})*+[^ ]+))"
+# Common words are marked with "_", which no prepared word contains.
+_BEFORE_COMMON = "(?<![^ ])(?=(?:" + "|".join(dict.fromkeys(ANCHORS)) + ") )"
+# At most four common words in a row belong together; in longer rows the next one counts as content.
+_SPOT = "(?:_[^ ]++ ){1,4}+[^ ]++ (?:_[^ ]++ ){0,4}+[^ ]++"
+_CONTENT = "[^_ ][^ ]*+"
+# Three content words, with no common word among the next three either.
+_RUN = f"{_CONTENT} {_CONTENT} {_CONTENT}(?!(?: {_CONTENT}){{0,2}} _)"
+_SIGNATURE = f"(?<![^ ])(?=({_SPOT}|{_RUN}))"
 _THREE_WORDS = "(?<![^ ])(?=([^ ]+ [^ ]+ [^ ]+))"
 
 
 def signatures(text: Column) -> Column:
     """The text's set of signatures as a sorted array of 32-bit hashes.
 
-    Case, punctuation and white space don't count. A text without any
+    Case, punctuation and white space don't count. A text too short for any
     signature takes all runs of three words instead, and a shorter one all its
     words as one. Null, empty and wordless texts have the empty set.
     """
     words = F.trim(F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+", " "))
+    words = F.regexp_replace(words, _BEFORE_COMMON, "_")
 
     def hashed(found: Column) -> Column:
         return F.array_sort(F.array_distinct(F.transform(found, lambda s: F.hash(s))))
 
     # A one-element array and transform() bind the prepared words and each list once.
-    spots = F.transform(F.array(words), lambda w: F.struct(w.alias("words"), F.regexp_extract_all(w, F.lit(_SPOT), F.lit(1)).alias("spots")))
-    plain = F.transform(spots, lambda s: F.when(F.size(s["spots"]) > 0, s["spots"]).otherwise(
-        F.regexp_extract_all(s["words"], F.lit(_THREE_WORDS), F.lit(1))))
-    short = F.when(words == "", F.array().cast("array<string>")).otherwise(F.array(words))
-    return F.transform(plain, lambda p: hashed(F.when(F.size(p) > 0, p).otherwise(short)))[0]
+    found = F.transform(F.array(words), lambda w: F.struct(
+        w.alias("words"), F.regexp_extract_all(w, F.lit(_SIGNATURE), F.lit(1)).alias("local")))
+    plain = F.transform(found, lambda s: F.struct(s["words"].alias("words"), F.when(F.size(s["local"]) > 0, s["local"]).otherwise(
+        F.regexp_extract_all(s["words"], F.lit(_THREE_WORDS), F.lit(1))).alias("found")))
+    return F.transform(plain, lambda p: hashed(F.when(F.size(p["found"]) > 0, p["found"]).when(
+        p["words"] == "", F.array().cast("array<string>")).otherwise(F.array(p["words"]))))[0]
 
 
 def fingerprint(signature_set: Column) -> Column:

@@ -228,6 +228,17 @@ def test_fingerprints(spark, docs, texts):
     assert len(row.s) == 3  # the + cat, old; of + old, house; the + old, house; behind "and" and "a" only dog is left
 
 
+def test_fingerprints_of_lists_keep_their_unchanged_part(spark):
+    sign = spot_signatures.signatures
+    items = [f"part{i}" for i in range(60)]  # a made-up list without common words
+    prose = "the cat of the old house and a dog in the garden"
+    edited = " ".join([*items[:40], prose])
+    one_spot = " ".join([*items[:5], "the", *items[5:]])
+    for own, other in ((" ".join(items), edited), (one_spot, " ".join([one_spot[:300], prose]))):
+        row = spark.range(1).select(spot_signatures.likeness(sign(F.lit(own)), sign(F.lit(other))).alias("near")).first()
+        assert 0.45 < row.near < 0.75
+
+
 @pytest.mark.parametrize("run", [
     exact_dedup.copy_groups, exact_dedup.without_copies, jaccard_join.near_duplicates, jaccard_join.one_of_each,
     substring_dedup.remove_repeats, substring_dedup.without_repeats, lm_score.score_documents,
