@@ -10,7 +10,9 @@ fingerprint is its set of signatures, kept as sorted 32-bit hashes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Common words of English, German, French and Spanish prose.
@@ -67,5 +69,35 @@ def likeness(a: Column, b: Column, least: float = 0.0) -> Column:
     """
     shorter, longer = F.least(F.size(a), F.size(b)), F.greatest(F.size(a), F.size(b))
     common = F.size(F.array_intersect(a, b))
-    return (F.when(longer == 0, 1.0).when((shorter == 0) | (shorter < longer * least), 0.0)
+    return (F.when(longer == 0, 1.0).when((shorter == 0) | (shorter / longer < least), 0.0)
             .otherwise(F.transform(F.array(common), lambda c: c / (shorter + longer - c))[0]))
+
+
+def similar_pairs(sets: DataFrame, least: float) -> DataFrame:
+    """All pairs of documents with a likeness of ``least`` (above 0) or more: shorter_id, longer_id, likeness.
+
+    ``sets`` has a unique ``doc_id`` and its ``signatures``; empty sets have no
+    pair. Sets are partitioned by length so that similar ones lie in the same
+    or in neighbouring partitions. There they meet if they share one of their
+    rarest signatures: so many that sets without a common one can't be similar.
+    """
+    length = F.size("signatures")
+    # The small addition keeps rounding from putting a partition between two similar sets.
+    partition = F.floor(F.log(length) / (math.log(1 / least) + 1e-9))
+    each = sets.select("doc_id", length.alias("length"), partition.alias("partition"), F.explode("signatures").alias("signature"))
+    frequency = each.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
+    needed = F.col("length") - F.ceil(F.col("length") * least - 1e-6).cast("int") + 1
+    rarest = (each.join(frequency, "signature").groupBy("doc_id", "length", "partition")
+              .agg(F.array_sort(F.collect_list(F.struct("n", "signature"))).alias("by_n"))
+              .select("doc_id", "length", "partition", F.explode(F.slice("by_n", F.lit(1), needed)).alias("rare"))
+              .where("rare.n > 1").select("doc_id", "length", "partition", F.col("rare.signature").alias("signature")))
+    shorter = rarest.select("signature", "partition", F.struct("length", "doc_id").alias("shorter"))
+    longer = rarest.select("signature", F.explode(F.array(F.col("partition"), F.col("partition") - 1)).alias("partition"),
+                           F.struct("length", "doc_id").alias("longer"))
+    met = (shorter.join(longer, ["signature", "partition"])
+           .where((F.col("shorter") < F.col("longer")) & (F.col("shorter.length") / F.col("longer.length") >= least))
+           .select(F.col("shorter.doc_id").alias("shorter_id"), F.col("longer.doc_id").alias("longer_id")).distinct())
+    return (met.join(sets.select(F.col("doc_id").alias("shorter_id"), F.col("signatures").alias("a")), "shorter_id")
+            .join(sets.select(F.col("doc_id").alias("longer_id"), F.col("signatures").alias("b")), "longer_id")
+            .select("shorter_id", "longer_id", likeness(F.col("a"), F.col("b"), least).alias("likeness"))
+            .where(F.col("likeness") >= least))

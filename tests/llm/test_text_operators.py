@@ -239,6 +239,17 @@ def test_fingerprints_of_lists_keep_their_unchanged_part(spark):
         assert 0.45 < row.near < 0.75
 
 
+@pytest.mark.parametrize("least", [0.3, 0.55, 1.0])
+def test_similar_pairs_equal_a_comparison_of_all(spark, docs, least):
+    sets = docs.select("doc_id", spot_signatures.signatures(F.col("text")).alias("signatures")).union(
+        spark.range(1).selectExpr("1000L", "sequence(1, 11)").union(spark.range(1).selectExpr("1001L", "sequence(1, 20)"))).cache()
+    known = {r.doc_id: set(r.signatures) for r in sets.collect() if r.signatures}
+    expected = {frozenset((a, b)): len(known[a] & known[b]) / len(known[a] | known[b]) for a in known for b in known if a < b}
+    got = spot_signatures.similar_pairs(sets, least).collect()
+    assert len(got) > 3 and {frozenset((r.shorter_id, r.longer_id)): r.likeness for r in got} == {
+        p: v for p, v in expected.items() if v >= least} and len(got) == len({(r.shorter_id, r.longer_id) for r in got})
+
+
 @pytest.mark.parametrize("run", [
     exact_dedup.copy_groups, exact_dedup.without_copies, jaccard_join.near_duplicates, jaccard_join.one_of_each,
     substring_dedup.remove_repeats, substring_dedup.without_repeats, lm_score.score_documents,
