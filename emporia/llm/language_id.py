@@ -1,10 +1,10 @@
 """Language identification by sparse multinomial logistic regression.
 
 Features are hashed character n-grams weighted by TF-IDF, where TF is an
-n-gram's share of the text. The model is fitted on a bounded sample by
-follow-the-regularised-leader with elastic-net penalties, which leaves most
-weights at exactly zero, and a temperature fitted on texts of their own turns
-scores into probabilities. Prediction reads every text as a whole.
+n-gram's share of the text and IDF counts all labelled texts. The model is
+fitted on a bounded sample by follow-the-regularised-leader with elastic-net
+penalties, which leaves most weights at exactly zero, and a temperature fitted
+on texts of their own turns scores into probabilities. Prediction reads every text as a whole.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from emporia.llm.pretokens import slices
@@ -23,7 +23,7 @@ UNKNOWN = "und"
 # Training texts of each language: its rows of least hash, so the choice doesn't depend on file order.
 TEXTS_PER_LANGUAGE = 1000
 # Training reads a text in excerpts of so many characters, since texts to judge can be short.
-EXCERPT = 400
+EXCERPT, EXCERPTS = 400, 5
 BITS, ORDERS = 16, (1, 2, 3)
 
 
@@ -58,17 +58,15 @@ def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return out, starts
 
 
-def train(rows: list[tuple[str, str]], epochs: int = 3, alpha: float = 0.5, beta: float = 1.0,
+def train(rows: list[tuple[str, str]], idf: np.ndarray, epochs: int = 3, alpha: float = 0.5, beta: float = 1.0,
           l1: float = 0.02, l2: float = 0.01) -> LanguageModel:
-    """Fit on (text, language) rows; every fifth text only sets the temperature."""
+    """Fit on (excerpts, language) rows with the weight of each n-gram bucket; every fifth row only sets the temperature."""
     languages = sorted({lang for _, lang in rows})
     samples = [(text[at:at + EXCERPT], languages.index(lang), i % 5 == 4) for i, (text, lang) in enumerate(rows)
-               for at in range(0, min(len(text), 5 * EXCERPT), EXCERPT)]
+               for at in range(0, len(text), EXCERPT)]
     size = 1 << BITS
     found, starts = grams([s[0] for s in samples])
     vectors = [np.unique(found[s:e], return_counts=True) for s, e in zip(starts, starts[1:])]
-    df = np.bincount(np.concatenate([v[0] for v in vectors]), minlength=size)
-    idf = np.log((1 + len(samples)) / (1 + df)) + 1
     vectors = [(i, c / c.sum() * idf[i] * 10) for i, c in vectors]
 
     k = len(languages)
@@ -118,19 +116,48 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], n
             np.where(known, share[np.arange(len(texts)), best], 0.0))
 
 
+def excerpts(text: Column) -> Column:
+    """Excerpts from evenly spread places of the text, one after another; a text no longer than them is taken whole."""
+    room = F.length(text) - EXCERPT
+    spread = [F.substring(text, F.floor(room * k / (EXCERPTS - 1)).cast("int") + 1, F.lit(EXCERPT)) for k in range(EXCERPTS)]
+    return F.when(F.length(text) <= EXCERPTS * EXCERPT, text).otherwise(F.concat(*spread))
+
+
+def _texts_by_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many texts each n-gram bucket occurs; the bucket after the last one counts all texts."""
+    n = np.zeros((1 << BITS) + 1, np.int64)
+    for batch in batches:
+        texts = batch.column(0).to_pylist()
+        for rows in slices(np.fromiter(map(len, texts), np.int64, len(texts)), 4 << 20):
+            found, starts = grams(texts[rows])
+            for s, e in zip(starts, starts[1:]):
+                occurs = np.zeros(len(n), bool)
+                occurs[found[s:e]] = occurs[-1] = True
+                n += occurs
+    yield pa.RecordBatch.from_arrays([pa.array(np.flatnonzero(n)), pa.array(n[n > 0])], ["bucket", "n"])
+
+
+def inverse_frequencies(texts: DataFrame) -> np.ndarray:
+    """The IDF weight of each n-gram bucket over all rows of ``text``, which has no nulls."""
+    counts = texts.select("text").mapInArrow(_texts_by_bucket, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n").alias("n"))
+    n = np.zeros((1 << BITS) + 1)
+    for bucket, texts_with_it in counts.collect():
+        n[bucket] = texts_with_it
+    return np.log((1 + n[-1]) / (1 + n[:-1])) + 1
+
+
 def fit_languages(labelled: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> LanguageModel | None:
     """Train on at most ``per_language`` texts of each ``lang``; None when there is no labelled text.
 
-    Rows without text or ``lang`` are not used. The chosen texts are the only
-    ones that reach the driver.
+    Rows without text or ``lang`` are not used. Excerpts of the chosen texts
+    are the only text that reaches the driver.
     """
     usable = labelled.where("text is not null and lang is not null")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (usable.select("doc_id", "lang").withColumn("place", F.row_number().over(order))
               .where(F.col("place") <= per_language).select("doc_id").distinct())
-    rows = (usable.join(F.broadcast(chosen), "doc_id").select("doc_id", F.substring("text", 1, 5 * EXCERPT), "lang")
-            .collect())
-    return train([(text, lang) for _, text, lang in sorted(rows)]) if rows else None
+    rows = (usable.join(F.broadcast(chosen), "doc_id").select("doc_id", excerpts(F.col("text")), "lang").collect())
+    return train([(text, lang) for _, text, lang in sorted(rows)], inverse_frequencies(usable)) if rows else None
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:

@@ -218,6 +218,14 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.fit_languages(docs.where("false")) is None
 
 
+def test_languages_are_learned_behind_a_common_header(spark):
+    header = "0123 notice " * 200  # made-up texts that all open with the same 2,400 characters
+    bodies = {"xx": "lorem dolor amet ", "yy": "wug blicket dax "}
+    rows = [(i, header + bodies[lang] * 400, lang) for i, lang in enumerate(["xx", "yy"] * 20)]
+    model = language_id.fit_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    assert language_id.predict(model, [b * 5 for b in bodies.values()])[0] == list(bodies)
+
+
 def test_fingerprints(spark, docs, texts):
     sign = spot_signatures.signatures
     got = by_id(docs.select("doc_id", sign(F.col("text")).alias("own"), spot_signatures.likeness(
