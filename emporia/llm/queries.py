@@ -8,8 +8,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporia.llm import (bpe_sql, exact_dedup, jaccard_join, language_id, lm_score, packing, substring_dedup,
-                         token_files)
+from emporia.llm import (bpe_sql, exact_dedup, fill_in_middle, jaccard_join, language_id, lm_score, packing, simhash,
+                         substring_dedup, token_files, whitening)
 from emporia.session import shared_dir
 
 BYTE_BPE, MULTI_BPE_RANKS = "byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"
@@ -72,3 +72,21 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many words of each document stand in an earlier one, and what is left."""
     return substring_dedup.remove_repeats(read_documents(spark, base_dir)).drop("kept_text")
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every embedding along the eight strongest components, each of unit variance."""
+    return whitening.whiten(spark.read.parquet(f"{base_dir.rstrip('/')}/embeddings.parquet"))
+
+
+def similar_fingerprints(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents whose SimHash fingerprints differ in four bits or fewer."""
+    return simhash.near_duplicates(read_documents(spark, base_dir))
+
+
+def fill_in_middle_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, and the text put together again from it, as digests."""
+    made = fill_in_middle.fill_in_middle(read_documents(spark, base_dir))
+    restored = fill_in_middle.original_text(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(restored, 256).alias("restored_sha256"))
