@@ -25,17 +25,43 @@ def is_json_object(body: Column) -> Column:
 def stamp_receive_time(body: Column, received_millis: Column) -> Column:
     """The body object with any client ``ts`` dropped and ``ts`` set to the receive time, a JSON number.
 
-    Other members keep their text as it is, long numbers included. Only a body
-    that has a ``ts`` or names a member twice is written anew; of repeated
-    names the last value stays.
+    The result is one line. Other members keep their values as they are, long
+    numbers included. Only a body that has a ``ts`` or names a member twice is
+    put together anew; of repeated names the last value stays.
     """
+    body = F.translate(body, "\r\n", "  ")  # between members only: JSON texts have no raw line breaks
     keys, stamp = F.json_object_keys(body), received_millis.cast("string")
     as_is = ~F.array_contains(keys, "ts") & (F.size(keys) == F.size(F.array_distinct(keys)))
     opened = F.concat(F.lit('{"ts":'), stamp, F.when(F.size(keys) > 0, ",").otherwise(""))
-    members = F.try_variant_get(F.try_parse_json(body), "$", "map<string,variant>")
+    members = F.try_variant_get(F.try_parse_json(_numbers_to_text(body)), "$", "map<string,variant>")
     kept = F.map_filter(members, lambda k, v: k != F.lit("ts"))
     return F.when(as_is, F.concat(opened, F.regexp_replace(body, r"^\s*\{", ""))).otherwise(
-        F.to_json(F.map_concat(kept, F.create_map(F.lit("ts"), F.parse_json(stamp)))))
+        _text_to_numbers(F.to_json(F.map_concat(kept, F.create_map(F.lit("ts"), F.parse_json(stamp))))))
+
+
+# Stand for an escaped backslash and an escaped quote while only quotes around strings may be seen.
+_BACKSLASH, _QUOTE = "\x01\x01", "\x01\x02"
+
+
+def _hide_escapes(json: Column) -> Column:
+    return F.replace(F.replace(json, F.lit("\\\\"), F.lit(_BACKSLASH)), F.lit('\\"'), F.lit(_QUOTE))
+
+
+def _show_escapes(json: Column) -> Column:
+    return F.replace(F.replace(json, F.lit(_QUOTE), F.lit('\\"')), F.lit(_BACKSLASH), F.lit("\\\\"))
+
+
+def _numbers_to_text(json: Column) -> Column:
+    """Each number as a string behind a ``#``, so that parsing keeps its digits; strings with a ``#`` in front get one more."""
+    parts = F.split(_hide_escapes(json), '"')  # every second part is inside a string
+    return _show_escapes(F.array_join(F.transform(parts, lambda part, i: F.when(
+        i % 2 == 0, F.regexp_replace(part, "-?[0-9][0-9.eE+-]*", '"#$0"')).otherwise(F.regexp_replace(part, "^#", "##"))), '"'))
+
+
+def _text_to_numbers(json: Column) -> Column:
+    """The opposite of :func:`_numbers_to_text`."""
+    numbers = F.regexp_replace(_hide_escapes(json), '"#(-?[0-9][^"]*)"', "$1")
+    return _show_escapes(F.replace(numbers, F.lit('"##'), F.lit('"#')))
 
 
 def plain_decimal(text: Column, precision: int = 18, scale: int = 2) -> Column:

@@ -11,6 +11,9 @@ from emporia.functions.time import report_dates, utc_date
 
 DAU_COLUMNS = ["log_date", "mid", "uid", "app_id", "area", "os", "channel", "log_type", "version",
                "ts", "log_hour", "post_id"]
+DAU_SCHEMA = ("log_date date, mid string, uid string, app_id string, area string, os string, channel string, "
+              "log_type string, version string, ts bigint, log_hour string, post_id bigint")
+FIRST_SEEN_SCHEMA = "mid string, first_day date"
 HOURS = [f"{h:02d}" for h in range(24)]
 
 

@@ -11,6 +11,9 @@ from emporia.functions.time import utc_date, utc_hour
 LAUNCH_TOPIC = "startup"
 ACTION_TOPIC = "event"
 
+LOG_RECORD_SCHEMA = "post_id bigint, received_at timestamp, log_date date, value string, topic string"
+CHANGE_RECORD_SCHEMA = "log_pos bigint, row_index int, arrival_time timestamp, value string, topic string"
+
 # JSON keys of log bodies and the column each becomes.
 LAUNCH_FIELDS = [("mid", "mid"), ("uid", "uid"), ("appId", "app_id"), ("area", "area"), ("os", "os"),
                  ("channel", "channel"), ("logType", "log_type"), ("version", "version")]

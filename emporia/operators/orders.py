@@ -20,6 +20,9 @@ ORDER_TEXT_FIELDS = ["id", "province_id", "consignee", "order_comment", "consign
                      "create_time", "operate_time", "tracking_no", "parent_order_id", "out_trade_no",
                      "trade_body"]
 FACT_COLUMNS = ORDER_TEXT_FIELDS + ["create_date", "create_hour", "log_pos"]
+FACT_SCHEMA = ", ".join(f"{name} {'decimal(18,2)' if name == 'total_amount' else 'string'}" for name in ORDER_TEXT_FIELDS) \
+    + ", create_date date, create_hour string, log_pos bigint, row_index int"
+REJECT_SCHEMA = "log_pos bigint, row_index int, id string, create_time string, reason string"
 LINE_FIELDS = ["id", "order_id", "sku_id", "sku_name", "img_url", "order_price", "sku_num"]
 MIN_CREATE_TIME_LENGTH = 13
 

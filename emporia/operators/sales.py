@@ -13,6 +13,11 @@ AMOUNT = "decimal(20,2)"
 PAIR_BOUND_SECONDS = 1800
 SALE_COLUMNS = ["order_detail_id", "order_id", "order_status", "create_time", "user_id", "sku_id", "sku_name",
                 "sku_price", "user_gender", "user_age", "user_level", "dt"]
+SALE_ORDER = ["line_log_pos", "order_log_pos", "line_row_index", "order_row_index"]
+SALE_SCHEMA = ("order_detail_id string, order_id string, order_status string, create_time string, user_id string, "
+               "sku_id string, sku_name string, sku_price decimal(18,2), user_gender string, user_age int, "
+               "user_level string, dt date, sku_num string, line_log_pos bigint, order_log_pos bigint, "
+               "line_row_index int, order_row_index int")
 USER_COLUMNS = ["id", "login_name", "user_level", "birthday", "gender"]
 
 
@@ -102,8 +107,7 @@ def enrich_pairs(pairs: DataFrame, users: DataFrame) -> DataFrame:
 def sale_rows(pairs: DataFrame, users: DataFrame) -> DataFrame:
     """One sale row per line id: the pair with the largest line_log_pos, then order_log_pos."""
     enriched = enrich_pairs(pairs, users)
-    order = ["line_log_pos", "order_log_pos", "line_row_index", "order_row_index"]
-    return latest_per_key(enriched, ["order_detail_id"], order, SALE_COLUMNS + ["sku_num"] + order)
+    return latest_per_key(enriched, ["order_detail_id"], SALE_ORDER, SALE_COLUMNS + ["sku_num"] + SALE_ORDER)
 
 
 def sale_detail(sales: DataFrame) -> DataFrame:

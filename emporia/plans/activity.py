@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from emporia import DEFAULT_DAY
 from emporia.operators import activity, ingest
 from emporia.session import workspace
-from emporia.sources.store import write_table
+from emporia.sources.store import read_stored, write_table
 from emporia.sources.tables import covered_input, read_table, stored_table_ready
 
 DEFAULT_CUT = "2024-06-07T12:00:00+00:00"
@@ -57,7 +57,7 @@ def build_daily_active_devices(spark: SparkSession, base_dir: str, path: str) ->
     """
     table = activity.first_launch_per_device(launches(spark, base_dir))
     write_table(table, path, "log_date")
-    stored = spark.read.parquet(path)
+    stored = read_stored(spark, path, activity.DAU_SCHEMA)
     write_table(activity.first_seen(stored), first_seen_path(path), "first_day")
     return stored.select(*activity.DAU_COLUMNS)
 
@@ -72,7 +72,7 @@ def dau_rows(spark: SparkSession, base_dir: str, since: _dt.date | None = None,
     """Daily active device rows of the given days: from the stored table when it exists."""
     path = stored or dau_table_path(spark, base_dir)
     if stored_table_ready(spark, path):
-        rows = spark.read.parquet(path)
+        rows = read_stored(spark, path, activity.DAU_SCHEMA)
         if since is not None:
             rows = rows.where(F.col("log_date") >= F.lit(since))
         if until is not None:
@@ -84,8 +84,7 @@ def dau_rows(spark: SparkSession, base_dir: str, since: _dt.date | None = None,
 def unseen_devices(spark: SparkSession, base_dir: str, cut=DEFAULT_CUT) -> DataFrame:
     """First launches after ``cut`` of devices not yet counted that day."""
     instant = activity.as_utc_instant(cut)
-    day = _dt.datetime.fromisoformat(str(cut)).astimezone(_dt.timezone.utc).date()
-    return activity.unseen_devices(launches(spark, base_dir, since=day), instant) \
+    return activity.unseen_devices(launches(spark, base_dir, since=instant.date()), instant) \
         .select(*activity.DAU_COLUMNS)
 
 
@@ -118,7 +117,7 @@ def new_devices(spark: SparkSession, base_dir: str, day=DEFAULT_DAY, stored: str
     d = _day(day)
     firsts = first_seen_path(stored or dau_table_path(spark, base_dir))
     if stored_table_ready(spark, firsts):
-        return activity.new_devices_from_first_seen(spark.read.parquet(firsts), d)
+        return activity.new_devices_from_first_seen(read_stored(spark, firsts, activity.FIRST_SEEN_SCHEMA), d)
     return activity.new_devices(dau_rows(spark, base_dir, None, d), d)
 
 
@@ -131,5 +130,5 @@ def first_seen_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each device's first day with a launch: the stored first-seen table when it exists."""
     path = first_seen_path(dau_table_path(spark, base_dir))
     if stored_table_ready(spark, path):
-        return spark.read.parquet(path).select("mid", "first_day")
+        return read_stored(spark, path, activity.FIRST_SEEN_SCHEMA)
     return activity.first_seen(dau_rows(spark, base_dir))

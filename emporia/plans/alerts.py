@@ -29,7 +29,7 @@ def coupon_alert_windows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def alert_store(spark: SparkSession, path: str) -> KeyedStore:
     """Alerts keyed on alert_id; the latest window end wins, stored by alert day."""
-    return KeyedStore(spark, path, ["alert_id"], ["ts"], alerts.ALERT_COLUMNS + ["alert_date"], "alert_date")
+    return KeyedStore(spark, path, ["alert_id"], ["ts"], alerts.ALERT_SCHEMA, "alert_date")
 
 
 def store_alerts(windows: DataFrame, store: KeyedStore, batch_id: int, replace_all: bool = False) -> None:
@@ -43,7 +43,4 @@ def coupon_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     store = alert_store(spark, f"{workspace(spark, base_dir)}/coupon_alerts")
     windows = alerts.coupon_alert_windows(_events(spark, base_dir), last_of_minute=True)
     store_alerts(windows, store, 0, replace_all=True)
-    stored = store.read()
-    if stored is None:
-        return alerts.throttle_alerts(windows.limit(0))
-    return stored.select(*alerts.ALERT_COLUMNS)
+    return store.read().select(*alerts.ALERT_COLUMNS)

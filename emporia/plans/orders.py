@@ -12,7 +12,7 @@ from emporia.operators import ingest, orders, serving
 from emporia.operators.ranking import _ROW_BITS
 from emporia.plans import activity as activity_jobs
 from emporia.session import shared_dir, workspace
-from emporia.sources.store import KeyedStore, VersionedTable, write_table
+from emporia.sources.store import KeyedStore, VersionedTable, read_stored, write_table
 from emporia.sources.tables import covered_input, read_table, stored_table_ready
 
 
@@ -36,7 +36,7 @@ def build_order_facts(spark: SparkSession, base_dir: str, path: str) -> DataFram
     write_table(orders.order_facts(imgs), f"{path}/table", "create_date")
     write_table(orders.order_rejects(imgs), f"{path}/rejects")
     imgs.unpersist()
-    return spark.read.parquet(f"{path}/table").select(*orders.FACT_COLUMNS)
+    return read_stored(spark, f"{path}/table", orders.FACT_SCHEMA).select(*orders.FACT_COLUMNS)
 
 
 def order_facts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -48,7 +48,7 @@ def facts(spark: SparkSession, base_dir: str, stored: str | None = None) -> Data
     """The order fact table: the stored one when it exists, else derived from the change feed."""
     path = f"{stored or facts_path(spark, base_dir)}/table"
     if stored_table_ready(spark, path):
-        return spark.read.parquet(path)
+        return read_stored(spark, path, orders.FACT_SCHEMA)
     return orders.order_facts(images(spark, base_dir))
 
 
@@ -91,8 +91,7 @@ def order_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def fact_store(spark: SparkSession, path: str) -> KeyedStore:
     """The keyed per-batch store of order facts at ``path``."""
-    return KeyedStore(spark, path, ["id"], ["log_pos", "row_index"], orders.FACT_COLUMNS + ["row_index"],
-                      "create_date")
+    return KeyedStore(spark, path, ["id"], ["log_pos", "row_index"], orders.FACT_SCHEMA, "create_date")
 
 
 def entry_blocks(entries: DataFrame, block_size: int) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporia.operators import orders, sales
 from emporia.session import workspace
-from emporia.sources.store import write_table
+from emporia.sources.store import read_stored, write_table
 from emporia.sources.tables import covered_input, read_table, stored_table_ready
 
 
@@ -56,7 +56,7 @@ def build_sale_detail(spark: SparkSession, base_dir: str, path: str) -> DataFram
     write_table(sales.sale_rows(p, users), f"{path}/table", "dt")
     write_table(sales.dropped_for_unknown_users(p, users), f"{path}/dropped_for_unknown_users")
     p.unpersist()
-    return spark.read.parquet(f"{path}/table").select(*sales.SALE_COLUMNS)
+    return read_stored(spark, f"{path}/table", sales.SALE_SCHEMA).select(*sales.SALE_COLUMNS)
 
 
 def sale_detail(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def sale_rows(spark: SparkSession, base_dir: str, stored: str | None = None) ->
     """Sale rows (with the line's sku_num): the stored table when it exists, else derived."""
     path = f"{stored or sale_table_path(spark, base_dir)}/table"
     if stored_table_ready(spark, path):
-        return spark.read.parquet(path)
+        return read_stored(spark, path, sales.SALE_SCHEMA)
     return sales.sale_rows(pairs(spark, base_dir), read_table(spark, base_dir, "user_info"))
 
 

@@ -14,15 +14,27 @@ Two layouts are used:
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from emporia.operators.orders import latest_per_key
 from emporia.sources.tables import path_exists, stored_table_ready
 
 
+def read_stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table; without rows if nothing was written yet.
+
+    Its schema is given, since a table written without rows has no file to take it from.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, partition_by: str | None = None, fmt: str = "parquet",
                 replace_partitions_only: bool = False) -> None:
     """Write a table, replacing what was there.
@@ -37,6 +49,11 @@ def write_table(df: DataFrame, path: str, partition_by: str | None = None, fmt:
     writer.save(path)
 
 
+def write_day(df: DataFrame, path: str, day_column: str, day: dt.date) -> None:
+    """Replace one day of a table partitioned by ``day_column``, also by no rows; other days stay untouched."""
+    df.drop(day_column).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{day_column}={day.isoformat()}")
+
+
 def _list_dirs(spark: SparkSession, path: str) -> list[str]:
     if not path_exists(spark, path):
         return []
@@ -49,10 +66,11 @@ def _list_dirs(spark: SparkSession, path: str) -> list[str]:
 class KeyedStore:
     """A table kept as per-batch keyed writes plus compacted snapshots."""
 
-    def __init__(self, spark: SparkSession, path: str, key: list[str], order: list[str], columns: list[str],
+    def __init__(self, spark: SparkSession, path: str, key: list[str], order: list[str], schema: str,
                  partition_col: str | None, smallest: bool = False):
-        self.spark, self.path = spark, path.rstrip("/")
-        self.key, self.order, self.columns, self.partition_col = key, order, columns, partition_col
+        self.spark, self.path, self.schema = spark, path.rstrip("/"), schema
+        self.key, self.order, self.partition_col = key, order, partition_col
+        self.columns = StructType.fromDDL(schema).names
         self.smallest = smallest
 
     def _generation(self) -> int:
@@ -85,13 +103,13 @@ class KeyedStore:
         (rows.select(*self.columns, "batch_id").write.mode("overwrite").option("partitionOverwriteMode", mode)
          .partitionBy(*parts).parquet(target))
 
-    def read(self) -> DataFrame | None:
+    def read(self) -> DataFrame:
         """One row per key: the row with the largest order columns over the snapshot and the batches after it."""
         generation = self._generation()
-        parts = [self.spark.read.parquet(folder).select(*self.columns) for part in ("snapshot", "batches")
+        parts = [read_stored(self.spark, folder, self.schema).select(*self.columns) for part in ("snapshot", "batches")
                  if path_exists(self.spark, folder := self._folder(part, generation))]
         if not parts:
-            return None
+            return self.spark.createDataFrame([], self.schema)
         rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
         return latest_per_key(rows, self.key, self.order, self.columns, self.smallest)
 
@@ -102,9 +120,7 @@ class KeyedStore:
         only the new generation from then on. Run it between batches: one
         written meanwhile would stay in the old generation.
         """
-        rows = self.read()
-        if rows is not None:
-            write_table(rows, self._folder("snapshot", self._generation() + 1), self.partition_col)
+        write_table(self.read(), self._folder("snapshot", self._generation() + 1), self.partition_col)
 
 
 class VersionedTable:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from emporia.functions.time import utc_date
 from emporia.operators import activity, alerts, ingest, orders, sales
-from emporia.sources.store import KeyedStore
+from emporia.sources.store import KeyedStore, read_stored
 from emporia.sources.topics import publish_to_topics
 from emporia.streaming import DEFAULT_TRIGGER
 
@@ -64,7 +64,7 @@ def start_log_ingest(posts: DataFrame, out_dir: str, checkpoint: str, trigger: d
 
 
 def read_log_ingest(spark, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/topics").select(
+    return read_stored(spark, f"{out_dir.rstrip('/')}/topics", ingest.LOG_RECORD_SCHEMA).select(
         "post_id", "received_at", "log_date", "topic", "value")
 
 
@@ -83,18 +83,18 @@ def start_cdc_ingest(entries: DataFrame, out_dir: str, checkpoint: str, trigger:
 
 
 def read_cdc_ingest(spark, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/topics").select(
+    return read_stored(spark, f"{out_dir.rstrip('/')}/topics", ingest.CHANGE_RECORD_SCHEMA).select(
         "log_pos", "row_index", "topic", "arrival_time", "value")
 
 
 def fact_store(spark, out_dir: str) -> KeyedStore:
     return KeyedStore(spark, f"{out_dir.rstrip('/')}/facts", ["id"], ["log_pos", "row_index"],
-                      orders.FACT_COLUMNS + ["row_index"], "create_date")
+                      orders.FACT_SCHEMA, "create_date")
 
 
 def reject_store(spark, out_dir: str) -> KeyedStore:
     return KeyedStore(spark, f"{out_dir.rstrip('/')}/rejects", ["log_pos", "row_index"], [],
-                      ["log_pos", "row_index", "id", "create_time", "reason"], None)
+                      orders.REJECT_SCHEMA, None)
 
 
 def start_order_facts(entries: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -113,20 +113,16 @@ def start_order_facts(entries: DataFrame, out_dir: str, checkpoint: str, trigger
     return _start(entries, handle, checkpoint, trigger, "order_facts")
 
 
-def read_order_facts(spark, out_dir: str) -> DataFrame | None:
-    table = fact_store(spark, out_dir).read()
-    return None if table is None else table.select(*orders.FACT_COLUMNS)
+def read_order_facts(spark, out_dir: str) -> DataFrame:
+    return fact_store(spark, out_dir).read().select(*orders.FACT_COLUMNS)
 
 
-def read_order_rejects(spark, out_dir: str) -> DataFrame | None:
-    table = reject_store(spark, out_dir).read()
-    return None if table is None else table.select("log_pos", "row_index", "id", "create_time", "reason")
+def read_order_rejects(spark, out_dir: str) -> DataFrame:
+    return reject_store(spark, out_dir).read().select("log_pos", "row_index", "id", "create_time", "reason")
 
 
 def sale_store(spark, out_dir: str) -> KeyedStore:
-    order = ["line_log_pos", "order_log_pos", "line_row_index", "order_row_index"]
-    return KeyedStore(spark, f"{out_dir.rstrip('/')}/sales", ["order_detail_id"], order,
-                      sales.SALE_COLUMNS + ["sku_num"] + order, "dt")
+    return KeyedStore(spark, f"{out_dir.rstrip('/')}/sales", ["order_detail_id"], sales.SALE_ORDER, sales.SALE_SCHEMA, "dt")
 
 
 def start_sale_detail(entries: DataFrame, users_reader, out_dir: str, checkpoint: str,
@@ -157,16 +153,15 @@ def start_sale_detail(entries: DataFrame, users_reader, out_dir: str, checkpoint
     return _start(pairs, handle, checkpoint, trigger, "sale_detail")
 
 
-def read_sale_detail(spark, out_dir: str) -> DataFrame | None:
-    table = sale_store(spark, out_dir).read()
-    return None if table is None else table.select(*sales.SALE_COLUMNS)
+def read_sale_detail(spark, out_dir: str) -> DataFrame:
+    return sale_store(spark, out_dir).read().select(*sales.SALE_COLUMNS)
 
 
 # ------------------------------------------------------------------ daily active
 
 def dau_store(spark, out_dir: str) -> KeyedStore:
     return KeyedStore(spark, f"{out_dir.rstrip('/')}/dau", ["log_date", "mid"], ["ts", "post_id"],
-                      activity.DAU_COLUMNS, "log_date", smallest=True)
+                      activity.DAU_SCHEMA, "log_date", smallest=True)
 
 
 def start_daily_active(posts: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
@@ -191,16 +186,15 @@ def start_daily_active(posts: DataFrame, out_dir: str, checkpoint: str, trigger:
     return _start(firsts, handle, checkpoint, trigger, "daily_active", output_mode="update")
 
 
-def read_daily_active(spark, out_dir: str) -> DataFrame | None:
-    table = dau_store(spark, out_dir).read()
-    return None if table is None else table.select(*activity.DAU_COLUMNS)
+def read_daily_active(spark, out_dir: str) -> DataFrame:
+    return dau_store(spark, out_dir).read().select(*activity.DAU_COLUMNS)
 
 
 # ------------------------------------------------------------------ alerts
 
 def alert_store(spark, out_dir: str) -> KeyedStore:
     return KeyedStore(spark, f"{out_dir.rstrip('/')}/alerts", ["alert_id"], ["ts"],
-                      alerts.ALERT_COLUMNS + ["alert_date"], "alert_date")
+                      alerts.ALERT_SCHEMA, "alert_date")
 
 
 def start_coupon_alerts(posts: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None,
@@ -236,12 +230,5 @@ def start_coupon_alerts(posts: DataFrame, out_dir: str, checkpoint: str, trigger
     return _start(windows, handle, checkpoint, trigger, "coupon_alerts")
 
 
-ALERT_SCHEMA = ("alert_id string, mid string, uids array<string>, item_ids array<string>, "
-                "events array<string>, ts bigint")
-
-
 def read_coupon_alerts(spark, out_dir: str) -> DataFrame:
-    table = alert_store(spark, out_dir).read()
-    if table is None:
-        return spark.createDataFrame([], ALERT_SCHEMA)
-    return table.select(*alerts.ALERT_COLUMNS)
+    return alert_store(spark, out_dir).read().select(*alerts.ALERT_COLUMNS)

@@ -271,3 +271,16 @@ def test_pages_continue_the_ranking(spark):
     s = _sales_rows(spark, 12)
     pages = [search.search_page(s, words, "2024-06-07", "手机", p, 5).orderBy("rank").collect() for p in (2, 3)]
     assert [[r.rank for r in p] for p in pages] == [[6, 7, 8, 9, 10], [11, 12]]
+
+
+@pytest.mark.parametrize("body, stamped", [
+    # Made-up bodies: line breaks between members, numbers no double can hold, repeated and odd names.
+    ('{"a":1,\n"b":\r\n{"c":\n2}}', '{"ts":1704067200000,"a":1, "b":  {"c": 2}}'),
+    ('{"ts":5,"n":1e400,"long":12345678901234567890.123456789012345678901234567890}',
+     '{"long":12345678901234567890.123456789012345678901234567890,"n":1e400,"ts":1704067200000}'),
+    ('{"n":"1","n":2.50,"ts":null,"s":"q\\"#5\\n","t":"#7","u":"8,-9\\\\","x":null,"y":{"ts":[-1.0,true]}}',
+     '{"n":2.50,"s":"q\\"#5\\n","t":"#7","u":"8,-9\\\\","x":null,"y":{"ts":[-1.0,true]},"ts":1704067200000}'),
+    ('{"ts":1}', '{"ts":1704067200000}'),
+])
+def test_a_stamped_log_is_one_line_with_its_values_unchanged(spark, body, stamped):
+    assert [r.value for r in ingest.ingest_logs(posts(spark, [(1, 0, body)])).collect()] == [stamped]
