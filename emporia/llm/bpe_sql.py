@@ -51,7 +51,7 @@ class Vocabulary:
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "500MB",
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB",
                                          "temp_directory": tempfile.gettempdir()})
         merges = [(ranks[t[:i]], ranks[t[i:]], r) for t, r in ranks.items() for i in range(1, len(t))
                   if t[:i] in ranks and t[i:] in ranks]
@@ -111,36 +111,49 @@ def vocabulary(path: str) -> Vocabulary:
     return Vocabulary(path)
 
 
+ENCODED_SCHEMA = "doc_id bigint, n_tokens bigint, ids binary"
+DECODED_SCHEMA = ENCODED_SCHEMA + ", decoded binary"
+
+
+def _encoded(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    known = vocabulary(ranks_path).pieces
+    for batch in batches:
+        texts = [t or "" for t in batch.column(1).to_pylist()]
+        for rows in slices(np.fromiter(map(len, texts), np.int64, len(texts))):
+            ids, ends = encode_texts(texts[rows], known)
+            starts = np.concatenate(([0], ends[:-1]))
+            ids = ids.astype("<u4")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0)[rows.start:rows.stop], pa.array(ends - starts, pa.int64()),
+                 pa.array([ids[s:e].tobytes() for s, e in zip(starts, ends)], pa.binary())],
+                ["doc_id", "n_tokens", "ids"])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    words = vocabulary(ranks_path)
+    for batch in batches:
+        ids = [np.frombuffer(b, "<u4") for b in batch.column(2).to_pylist()]
+        for rows in slices(np.fromiter(map(len, ids), np.int64, len(ids)), 1 << 20):
+            part = batch.slice(rows.start, rows.stop - rows.start)
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(words.decode(ids[rows]), pa.binary())],
+                                             [*part.schema.names, "decoded"])
+
+
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """One row per document: doc_id, n_tokens, ids (32-bit, little-endian) of the whole text.
 
     A null text counts as empty and has no ids. Every row gives a row,
     repeated ones too; strings of special tokens are ordinary text.
     """
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = vocabulary(ranks_path).pieces
-        for batch in batches:
-            texts = [t or "" for t in batch.column(1).to_pylist()]
-            for rows in slices(np.fromiter(map(len, texts), np.int64, len(texts))):
-                ids, ends = encode_texts(texts[rows], known)
-                starts = np.concatenate(([0], ends[:-1]))
-                ids = ids.astype("<u4")
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[rows.start:rows.stop], pa.array(ends - starts, pa.int64()),
-                     pa.array([ids[s:e].tobytes() for s, e in zip(starts, ends)], pa.binary())],
-                    ["doc_id", "n_tokens", "ids"])
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, n_tokens bigint, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(lambda batches: _encoded(batches, ranks_path), ENCODED_SCHEMA)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """The encoded rows with ``decoded``, the bytes that their ids stand for."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = vocabulary(ranks_path)
-        for batch in batches:
-            ids = [np.frombuffer(b, "<u4") for b in batch.column(2).to_pylist()]
-            for rows in slices(np.fromiter(map(len, ids), np.int64, len(ids)), 1 << 20):
-                part = batch.slice(rows.start, rows.stop - rows.start)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(words.decode(ids[rows]), pa.binary())],
-                                                 [*part.schema.names, "decoded"])
-    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(
-        run, "doc_id bigint, n_tokens bigint, ids binary, decoded binary")
+    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(lambda batches: _decoded(batches, ranks_path), DECODED_SCHEMA)
+
+
+def encode_and_decode(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """What :func:`decode_documents` makes of the encoded documents, in one step: a core runs one worker, not two."""
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _decoded(_encoded(batches, ranks_path), ranks_path), DECODED_SCHEMA)

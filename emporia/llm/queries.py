@@ -52,9 +52,7 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def document_byte_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's byte-pair ids and what they decode to, as digests."""
-    ranks = tokenizer_file(MULTI_BPE_RANKS)
-    encoded = bpe_sql.encode_documents(read_documents(spark, base_dir), ranks)
-    return bpe_sql.decode_documents(encoded, ranks).select(
+    return bpe_sql.encode_and_decode(read_documents(spark, base_dir), tokenizer_file(MULTI_BPE_RANKS)).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

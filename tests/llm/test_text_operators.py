@@ -155,6 +155,7 @@ def test_byte_pairs_equal_the_library_and_decode_back(docs, texts):
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines)}
     library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
     got = by_id(bpe_sql.decode_documents(bpe_sql.encode_documents(docs, RANKS), RANKS))
+    assert by_id(bpe_sql.encode_and_decode(docs, RANKS)) == got
     for i, t in texts.items():
         ids = library.encode_ordinary(t or "")
         assert bytes(got[i].ids) == b"".join(x.to_bytes(4, "little") for x in ids) and bytes(got[i].decoded) == (t or "").encode()
