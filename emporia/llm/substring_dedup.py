@@ -51,7 +51,7 @@ class _Texts:
 def _batches(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[tuple[pa.RecordBatch, list, _Texts]]:
     for batch in batches:
         texts = batch.column(text).to_pylist()
-        for rows in slices(np.fromiter((len(t or "") for t in texts), np.int64, len(texts)), 4 << 20):
+        for rows in slices(np.fromiter((len(t or "") for t in texts), np.int64, len(texts)), 1 << 20):
             yield batch.slice(rows.start, rows.stop - rows.start), texts[rows], _Texts(texts[rows])
 
 
