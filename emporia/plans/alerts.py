@@ -44,3 +44,8 @@ def coupon_alerts(spark: SparkSession, base_dir: str) -> DataFrame:
     windows = alerts.coupon_alert_windows(_events(spark, base_dir), last_of_minute=True)
     store_alerts(windows, store, 0, replace_all=True)
     return store.read().select(*alerts.ALERT_COLUMNS)
+
+
+def coupon_rings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices and accounts that coupon-abuse alerts link, grouped into rings that can be blocked as a whole."""
+    return alerts.coupon_rings(alerts.alert_links(_events(spark, base_dir)))

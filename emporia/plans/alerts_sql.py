@@ -45,3 +45,24 @@ SELECT alert_id, mid, uids, item_ids, events, ts FROM (
     FROM alert_windows)
 WHERE rn = 1
 """
+
+# Follows every chain of links from each device to all others, so it suits small inputs only.
+COUPON_RINGS_SQL = f"""
+WITH RECURSIVE {ALERT_WINDOWS_CTE},
+links AS MATERIALIZED (SELECT DISTINCT mid, unnest(uids) AS uid FROM alert_windows),
+neighbours AS MATERIALIZED (SELECT DISTINCT a.mid, b.mid AS other FROM links a JOIN links b USING (uid)),
+reached AS (
+    SELECT mid, other FROM neighbours
+    UNION
+    SELECT r.mid, n.other FROM reached r JOIN neighbours n ON n.mid = r.other
+),
+rings AS (SELECT mid, min(other) AS ring_id FROM reached GROUP BY mid),
+members AS (
+    SELECT 'device' AS member_type, mid AS member, ring_id FROM rings
+    UNION
+    SELECT 'account', uid, ring_id FROM links JOIN rings USING (mid)
+)
+SELECT *, count(*) FILTER (WHERE member_type = 'device') OVER (PARTITION BY ring_id) AS ring_devices,
+       count(*) FILTER (WHERE member_type = 'account') OVER (PARTITION BY ring_id) AS ring_accounts
+FROM members
+"""

@@ -19,7 +19,7 @@ JOBS = [
     sales.order_detail_pairs, sales.order_detail_full_join, sales.unmatched_order_lines, sales.distinct_buyers,
     sales.lookup_users, sales.user_dimension, sales.user_sku_daily_summary, sales.approx_daily_buyers,
     search.keyword_search_hits, search.search_page, search.search_requests_answer,
-    alerts.device_activity_profile, alerts.coupon_alert_windows, ingest.log_ingest, ingest.launch_logs, ingest.event_logs,
+    alerts.device_activity_profile, alerts.coupon_alert_windows, alerts.coupon_rings, ingest.log_ingest, ingest.launch_logs, ingest.event_logs,
     ingest.misrouted_logs, ingest.late_posts, ingest.cdc_ingest, ingest.cdc_dropped_entries,
     insights.device_retention, insights.order_attribution, insights.order_status_history,
     insights.bought_together, daily_load.daily_table_load,
