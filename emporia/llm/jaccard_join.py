@@ -17,8 +17,7 @@ Verification. Sets gather by family, the most typical set that they share
 short lists with: for near copies mostly the text they were made from. Texts
 that don't link with it search inverted lists over the family's whole sets: a
 text's short lists are merged, its long ones only probed for what the merge
-found. Texts that meet another family are compared with its typical text, and
-pairs of texts only if that left them in different components.
+found. A text that meets other families in its lists is searched for there, too.
 
 Sets that are equal are one class throughout, and a search leaves out what it
 already knows to be in the same component.
@@ -192,6 +191,18 @@ def _merged(families: DataFrame) -> DataFrame:
                   "families")
 
 
+def _with_guests(lists: DataFrame, families: DataFrame) -> DataFrame:
+    """Families, joined by each text that meets them in a list where most texts are theirs: a row per text and family.
+
+    Any two texts that meet in a list are then together in its main family.
+    """
+    rows = lists.join(families, "class").select("shingle", "class", "family")
+    main = rows.groupBy("shingle", "family").count().groupBy("shingle").agg(
+        F.max_by("family", F.struct("count", "family")).alias("main"), F.count(F.lit(1)).alias("families"))
+    guests = rows.join(main.where("families > 1"), "shingle").where("family != main").select("class", F.col("main").alias("family"))
+    return staged(families.unionByName(guests.distinct()), "families")
+
+
 def _links_in_families(families: DataFrame, sets: DataFrame) -> DataFrame:
     """Compare each family with its most typical text; only texts that don't link with it are searched for.
 
@@ -203,7 +214,8 @@ def _links_in_families(families: DataFrame, sets: DataFrame) -> DataFrame:
         F.col("class").alias("a"), "b", F.col("shingles").alias("a_set"), "b_set").mapInArrow(_pair_links, "a bigint, b bigint"),
         "typical-links")
 
-    members = families.join(settled.select(F.col("a").alias("class"), F.lit(True).alias("settled")), "class", "left").select(
+    members = families.join(settled.select(F.col("a").alias("class"), F.col("b").alias("family"), F.lit(True).alias("settled")),
+                            ["class", "family"], "left").select(
         "class", "family", (F.col("settled").isNotNull() | (F.col("class") == F.col("family"))).alias("settled"))
     blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / GROUP_TEXTS).alias("blocks"),
                                            F.ceil(F.count_if(~F.col("settled")) / GROUP_TEXTS).alias("seeking"))
@@ -218,38 +230,6 @@ def _links_in_families(families: DataFrame, sets: DataFrame) -> DataFrame:
         _group_links, "a bigint, b bigint").where("a != b"))
 
 
-def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    first, second = (sets.select(F.col("class").alias(k), F.col("shingles").alias(f"{k}_set")) for k in "ab")
-    return pairs.join(first, "a").join(second, "b").select("a", "b", "a_set", "b_set").mapInArrow(_pair_links, "a bigint, b bigint")
-
-
-def _mixed_lists(rows: DataFrame, group: str) -> DataFrame:
-    """The lists that hold texts of several groups, with the group that most of them are in (main)."""
-    main = rows.groupBy("shingle", group).count().groupBy("shingle").agg(
-        F.max_by(group, F.struct("count", group)).alias("main"), F.count(F.lit(1)).alias("groups"))
-    return rows.join(main.where("groups > 1").drop("groups"), "shingle")
-
-
-def _links_with_main_families(rows: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare each text with the typical text of the main family in each of its lists: a row per text and family."""
-    return _compared(_mixed_lists(rows, "family").where("family != main AND class != main").select(
-        F.col("class").alias("a"), F.col("main").alias("b")).distinct(), sets)
-
-
-def _links_between_components(rows: DataFrame, components: DataFrame, sets: DataFrame) -> DataFrame:
-    """Compare the pairs of different families that meet in a short list and aren't in one component yet."""
-    placed = rows.join(components, F.col("class") == F.col("node"), "left").withColumn(
-        "component", F.coalesce("component", "class")).drop("node")
-    mixed = staged(_mixed_lists(placed, "component"), "open-lists")
-    # Of two components one isn't the list's main one; starting there spares a large component's inner pairs.
-    outside = mixed.where("component != main").select(
-        "shingle", *(F.col(c).alias(f"{c}_") for c in ("class", "n", "family", "component")))
-    fits = ((F.col("component") != F.col("component_")) & (F.col("family") != F.col("family_"))
-            & (F.col("n") * 4 >= F.col("n_") * 3) & (F.col("n_") * 4 >= F.col("n") * 3))
-    return _compared(outside.join(mixed, "shingle").where(fits).select(
-        F.least("class", "class_").alias("a"), F.greatest("class", "class_").alias("b")).distinct(), sets)
-
-
 def _suspects(texts: DataFrame) -> DataFrame:
     """The classes that share enough of their lowest-hashed shingles with others to have a partner."""
     same = Window.partitionBy("shingle")
@@ -294,10 +274,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     lists = _short_lists(sets)
 
     families = _merged(_merged(staged(_families(lists), "families")))
-    rows = lists.join(families, "class").select("shingle", "class", "n", "family")
-    near = connected_components(_links_in_families(families, sets).unionByName(_links_with_main_families(rows, sets)))
-    components = connected_components(near.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(
-        _links_between_components(rows, near, sets)))
+    components = connected_components(_links_in_families(_with_guests(lists, families), sets))
 
     placed = (summaries.join(components, F.col("class") == F.col("node"), "left")
               .withColumn("component", F.coalesce("component", "class")))
