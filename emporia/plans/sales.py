@@ -72,6 +72,17 @@ def sale_rows(spark: SparkSession, base_dir: str, stored: str | None = None) ->
     return sales.sale_rows(pairs(spark, base_dir), read_table(spark, base_dir, "user_info"))
 
 
+def stored_sale_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sale rows from the stored table, which is built first if these inputs have none.
+
+    For jobs that read sales several times: deriving them pairs the whole change feed anew on each read.
+    """
+    path = sale_table_path(spark, base_dir)
+    if not stored_table_ready(spark, f"{path}/table"):
+        build_sale_detail(spark, base_dir, path)
+    return sale_rows(spark, base_dir, path)
+
+
 def distinct_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct buyers among the paired orders."""
     return sales.distinct_buyers(pairs(spark, base_dir))
