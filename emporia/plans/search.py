@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from emporia import DEFAULT_DAY, DEFAULT_KEYWORD
 from emporia.operators import search
-from emporia.plans.sales import sale_rows, stored_sale_rows
+from emporia.plans.sales import stored_sale_rows
 from emporia.sources.tables import read_table
 
 
 def _inputs(spark: SparkSession, base_dir: str):
-    return sale_rows(spark, base_dir), read_table(spark, base_dir, "search_dictionary")
+    return stored_sale_rows(spark, base_dir), read_table(spark, base_dir, "search_dictionary")
 
 
 def tokenize_product_names(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,5 +80,5 @@ def search_requests_answer(spark: SparkSession, base_dir: str) -> DataFrame:
 def sale_search_report(spark: SparkSession, base_dir: str, day=DEFAULT_DAY, keyword=DEFAULT_KEYWORD, page: int = 1,
                        size: int = 10) -> DataFrame:
     """The whole search response in one row."""
-    s, d = stored_sale_rows(spark, base_dir), read_table(spark, base_dir, "search_dictionary")
+    s, d = _inputs(spark, base_dir)
     return search.sale_search_report(s, d, day, keyword, page, size)
