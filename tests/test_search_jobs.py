@@ -13,6 +13,7 @@ from tests.builders import T0, entries, line, order, users
 @pytest.mark.parametrize("job, total", [
     (lambda spark, base: search.sale_search_report(spark, base, T0.date(), "小米"), 2),
     (lambda spark, base: search.search_page(spark, base, T0.date(), "小米"), 2),
+    (search.search_requests_answer, 2),
 ])
 def test_searches_pair_the_change_feed_once_and_store_the_sales(spark, job, total):
     base = new_run_dir(spark, "made-up", "search")
