@@ -9,7 +9,8 @@ from emporia.operators import ingest as ingest_operators
 from emporia.plans import activity, ingest, orders, sales
 from emporia.session import new_run_dir
 from emporia.sources.topics import topic_source
-from emporia.streaming import jobs, replays
+from emporia.streaming import jobs, replay, replays
+from tests.builders import action, posts
 from tests.compare import assert_same, spark_rows
 from tests.conftest import table_dir
 
@@ -64,3 +65,11 @@ def test_a_replay_follows_the_files_of_a_table(spark):
         part.coalesce(1).write.parquet(f"{base}/log_posts.parquet/part={low}")
     assert_same(spark_rows(replays.stream_daily_active(spark, base)), spark_rows(activity.daily_active_devices(spark, base)),
                 "three files")
+
+
+def test_a_larger_table_takes_no_more_micro_batches(spark, monkeypatch):
+    monkeypatch.setattr(replay, "CHUNK_ROWS", 5)
+    base = new_run_dir(spark, "made-up", "many-chunks")
+    posts(spark, [(i, i, action("m", "u", "coupon")) for i in range(200)]).coalesce(1).write.parquet(f"{base}/log_posts.parquet")
+    out, _ = replays.replay(spark, base, "log_posts", "many-chunks", jobs.start_log_ingest, chunks=2)
+    assert spark.read.parquet(f"{out}/topics").agg(F.count_distinct("batch_id"), F.count("post_id")).first()[:] == (2, 200)
