@@ -73,3 +73,13 @@ def test_a_larger_table_takes_no_more_micro_batches(spark, monkeypatch):
     posts(spark, [(i, i, action("m", "u", "coupon")) for i in range(200)]).coalesce(1).write.parquet(f"{base}/log_posts.parquet")
     out, _ = replays.replay(spark, base, "log_posts", "many-chunks", jobs.start_log_ingest, chunks=2)
     assert spark.read.parquet(f"{out}/topics").agg(F.count_distinct("batch_id"), F.count("post_id")).first()[:] == (2, 200)
+
+
+def test_the_alert_stream_keeps_an_action_in_two_spans_only(spark):
+    base = new_run_dir(spark, "made-up", "alert-state")
+    one = posts(spark, [(1, 5, action("m", "u", "coupon"))])
+    one.write.parquet(f"{base}/input/c0")
+    query = jobs.start_coupon_alerts(replay.chunk_stream(spark, f"{base}/input", one.schema), f"{base}/out", f"{base}/checkpoint",
+                                     replays.AVAILABLE_NOW)
+    query.awaitTermination()
+    assert max(op.numRowsTotal for progress in query.recentProgress for op in progress.stateOperators) == 2
