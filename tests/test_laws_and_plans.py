@@ -6,8 +6,10 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from emporia.operators import ingest
 from emporia.plans import activity, activity_sql, orders, sales, sales_sql, search
 from emporia.session import shared_dir
+from tests.builders import action, posts
 from tests.compare import assert_same, spark_rows
 from tests.conftest import duck, table_dir
 
@@ -201,3 +203,8 @@ def test_dashboard_series_add_up_to_the_headline_totals(spark):
     totals = {r.id: r.value for r in orders.realtime_totals(spark, base).collect()}
     sums = {r.metric: r[1] for r in orders.dashboard_refresh(spark, base).groupBy("metric").agg(F.sum("today")).collect()}
     assert sums["dau"] == totals["dau"] and sums["order_amount"] == totals["order_amount"]
+
+
+def test_a_post_is_checked_once_when_it_is_stamped(spark):
+    plan = ingest.stamp_posts(posts(spark, [(1, 0, action("m", "u", "coupon"))]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.lower().replace("_", "").count("schemaofvariant(") == 1
