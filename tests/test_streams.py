@@ -10,7 +10,7 @@ from emporia.plans import activity, ingest, orders, sales
 from emporia.session import new_run_dir
 from emporia.sources.topics import topic_source
 from emporia.streaming import jobs, replay, replays
-from tests.builders import action, posts
+from tests.builders import action, entries, order, posts
 from tests.compare import assert_same, spark_rows
 from tests.conftest import table_dir
 
@@ -83,3 +83,21 @@ def test_the_alert_stream_keeps_an_action_in_two_spans_only(spark):
                                      replays.AVAILABLE_NOW)
     query.awaitTermination()
     assert max(op.numRowsTotal for progress in query.recentProgress for op in progress.stateOperators) == 2
+
+
+def test_a_replay_has_a_part_of_state_for_each_core_or_file_only(spark):
+    base = new_run_dir(spark, "made-up", "state-parts")
+    posts(spark, [(i, i, action("m", "u", "coupon")) for i in range(4)]).write.parquet(f"{base}/log_posts.parquet")
+    parts, before = [], spark.conf.get("spark.sql.shuffle.partitions")
+
+    def start(stream, *rest):
+        parts.append(int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return jobs.start_log_ingest(stream, *rest)
+
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        replays.replay(spark, base, "log_posts", "state-parts", start, chunks=2)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert set(parts) == {spark.sparkContext.defaultParallelism}
