@@ -101,3 +101,14 @@ def test_a_replay_has_a_part_of_state_for_each_core_or_file_only(spark):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert set(parts) == {spark.sparkContext.defaultParallelism}
+
+
+
+def test_the_change_feed_stream_removes_redeliveries_once(spark, monkeypatch):
+    again = []
+    monkeypatch.setattr(ingest_operators, "distinct_entries", lambda df: again.append(df) or df.dropDuplicates(["log_pos"]))
+    base = new_run_dir(spark, "made-up", "redelivered")
+    sent = [(1, 0, "order_info", [order("1")]), (2, 1, "order_info", [order("2")])]
+    entries(spark, sent + sent[:1]).coalesce(1).write.parquet(f"{base}/binlog_entries.parquet")
+    assert sorted(r.log_pos for r in replays.cdc_ingest_stream(spark, base).collect()) == [1, 2]
+    assert not again
