@@ -103,6 +103,16 @@ def test_a_replay_has_a_part_of_state_for_each_core_or_file_only(spark):
     assert set(parts) == {spark.sparkContext.defaultParallelism}
 
 
+def test_file_order_does_not_shuffle_the_table(spark):
+    table = spark.read.parquet(f"{table_dir('sf0.001')}/log_posts.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the table were large
+    try:
+        plan = replay.file_order(table)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan
+
 
 def test_the_change_feed_stream_removes_redeliveries_once(spark, monkeypatch):
     again = []
