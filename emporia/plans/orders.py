@@ -120,9 +120,10 @@ def write_fact_batches(entries: DataFrame, store: KeyedStore, block_size: int =
     """Stand-in per-batch writes: order facts of each block of entries, written as its own batch.
 
     All blocks are written by one job: the block number is the batch folder.
+    A block lies in one task, so its folders get one file each, however many tasks write.
     """
-    blocks = entry_blocks(entries, block_size)
-    typed = orders.typed_orders(orders.order_images(blocks, extra=["batch_id"]))
+    blocks = entry_blocks(entries, block_size).repartition("batch_id")
+    typed = orders.typed_orders(orders.order_images(blocks, extra=["batch_id"], dedupe=False))
     per_block = orders.latest_per_key(typed, ["batch_id", "id"], ["log_pos", "row_index"],
                                       ["batch_id"] + orders.FACT_COLUMNS + ["row_index"])
     store.write_batches(per_block, replace_all=True)

@@ -208,3 +208,15 @@ def test_dashboard_series_add_up_to_the_headline_totals(spark):
 def test_a_post_is_checked_once_when_it_is_stamped(spark):
     plan = ingest.stamp_posts(posts(spark, [(1, 0, action("m", "u", "coupon"))]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.lower().replace("_", "").count("schemaofvariant(") == 1
+
+
+def test_each_batch_of_a_day_is_written_as_one_file(spark):
+    from emporia.sources.tables import read_table
+    store = orders.fact_store(spark, fresh(spark, "one-file"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else a small table is written by one task anyway
+    try:
+        orders.write_fact_batches(read_table(spark, table_dir(BASE), "binlog_entries"), store, 500)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    files = spark.read.parquet(store.batches_path).select("create_date", "batch_id", F.input_file_name().alias("file")).distinct()
+    assert files.groupBy("create_date", "batch_id").count().agg(F.max("count")).first()[0] == 1
