@@ -220,3 +220,14 @@ def test_each_batch_of_a_day_is_written_as_one_file(spark):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     files = spark.read.parquet(store.batches_path).select("create_date", "batch_id", F.input_file_name().alias("file")).distinct()
     assert files.groupBy("create_date", "batch_id").count().agg(F.max("count")).first()[0] == 1
+
+
+def test_log_ingest_holds_no_posts_in_memory(spark, monkeypatch):
+    from emporia.plans import ingest as jobs
+    some = posts(spark, [(1, 0, action("m", "u", "coupon")), (2, 1, "made-up text, no JSON")])
+    held = []
+    monkeypatch.setattr(type(some), "persist", lambda df, *_: held.append(df) or df)
+    out = fresh(spark, "log-ingest")
+    assert [r.post_id for r in jobs.run_log_ingest(some, out).collect()] == [1]
+    assert [r.post_id for r in spark.read.parquet(f"{out}/quarantine").collect()] == [2]
+    assert not held
