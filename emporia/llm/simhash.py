@@ -111,10 +111,10 @@ def link_fingerprints(distinct: DataFrame, radius: int = RADIUS, group: int = GR
     )).alias("bucket"))
     shared = marks.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     parts = F.ceil(F.col("size") / F.lit(group))
-    dealt = staged(marks.join(shared, "bucket").groupBy("bucket", F.pmod(F.xxhash64(own), parts).alias("part"), parts.alias("parts"))
+    dealt = staged(marks.join(shared.hint("merge"), "bucket").groupBy("bucket", F.pmod(F.xxhash64(own), parts).alias("part"), parts.alias("parts"))
                    .agg(F.collect_list(own).alias("prints")), "simhash-buckets")
     large = dealt.where("parts > 1")
-    twos = large.join(large.select("bucket", F.col("part").alias("later"), F.col("prints").alias("more")), "bucket") \
+    twos = large.join(large.select("bucket", F.col("part").alias("later"), F.col("prints").alias("more")).hint("merge"), "bucket") \
         .where("part < later").select(F.concat("prints", "more").alias("prints"))
     return _links(dealt, radius).unionByName(_links(twos, radius)).distinct()
 
@@ -126,14 +126,15 @@ def near_duplicates(docs: DataFrame, radius: int = RADIUS, group: int = GROUP) -
     included; fingerprints link if they differ in ``radius`` bits or fewer.
     Null and empty texts have the fingerprint zero and link like any others.
     Rows that repeat a ``doc_id`` keep a row each; a null one never names a
-    component unless nothing else does. No rows give no rows.
+    component unless nothing else does. No rows give no rows. Tables of
+    fingerprints grow with the documents, so none is broadcast through the driver.
     """
     prints = staged(fingerprints(docs), "fingerprints")
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("low"))
     labels = connected_components(link_fingerprints(distinct, radius, group))
-    member = distinct.join(labels, distinct.fingerprint == labels.node, "left").select(
+    member = distinct.join(labels.hint("merge"), distinct.fingerprint == labels.node, "left").select(
         "fingerprint", "low", F.coalesce("component", "fingerprint").alias("component"))
     lowest = member.groupBy("component").agg(F.min("low").alias("component_id"))
-    named = member.join(lowest, "component").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    named = member.join(lowest.hint("merge"), "component").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(
         "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

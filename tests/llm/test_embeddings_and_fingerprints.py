@@ -121,6 +121,11 @@ def test_every_few_bits_are_hidden_in_some_table():
         assert any(not flipped & mask for mask in masks)
 
 
+def test_simhash_broadcasts_no_table_of_fingerprints(spark):
+    plan = simhash.near_duplicates(documents(spark, [(1, "a b c"), (2, "a b c"), (3, "d")]))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_simhash_of_no_documents(spark):
     assert simhash.near_duplicates(documents(spark, [])).collect() == []
 
