@@ -57,6 +57,25 @@ def test_stamp_replaces_client_ts_and_keeps_the_rest(spark):
     assert df.select(stamp_receive_time(F.col("body"), F.col("ms"))).first()[0] == '{"a":7,"n":{"x":1},"ts":5}'
 
 
+def test_flat_objects_are_told_without_parsing(spark):
+    from emporia.functions.parsing import is_flat_object, is_json_object
+
+    # Made up for the test, broken ones included: text, whether it is an object, whether a flat one.
+    cases = [('{}', True, True), (' {"a" : -0.5, "b":"x"}\n', True, True), ('{"a":1,"a":null}', True, True),
+             ('{"a":{"b":1}}', True, False), ('{"a":"x\\"y"}', True, False), ('{"a":1}}', False, False),
+             ('{"a":1},{"b":2}', False, False), ('{"a":01}', False, False), ('{"a":1,}', False, False),
+             ('{"a":"x\ty"}', False, False), ("{'a':1}", False, False), ("", False, False), (None, False, False)]
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    found = one_col(spark, [text for text, _, _ in cases]).select("v", is_json_object(F.col("v")), is_flat_object(F.col("v"))).collect()
+    assert [tuple(r) for r in found] == cases
+
+
+def test_stamp_of_a_flat_object_takes_names_from_names_only(spark):
+    df = spark.createDataFrame([('{"b":"ts","ts":1,"a":",:x"}', 5), ('{"ts":1,"ts":2,"a":1,"a":3}', 5)], "body string, ms bigint")
+    assert [r[0] for r in df.select(stamp_receive_time(F.col("body"), F.col("ms"))).collect()] == [
+        '{"a":",:x","b":"ts","ts":5}', '{"a":3,"ts":5}']
+
+
 def test_tokens_without_and_with_dictionary(spark):
     name = one_col(spark, ["小米Play 手机 4GB+64GB", None])
     empty = one_col(spark, [], "word string")
