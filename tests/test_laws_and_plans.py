@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import functions as F
 
+from emporia.operators import alerts as alert_operators
 from emporia.operators import ingest
 from emporia.plans import activity, activity_sql, orders, sales, sales_sql, search
 from emporia.session import shared_dir
@@ -231,3 +232,9 @@ def test_log_ingest_holds_no_posts_in_memory(spark, monkeypatch):
     assert [r.post_id for r in jobs.run_log_ingest(some, out).collect()] == [1]
     assert [r.post_id for r in spark.read.parquet(f"{out}/quarantine").collect()] == [2]
     assert not held
+
+
+def test_windows_that_cover_the_same_actions_are_profiled_once(spark):
+    events = ingest.event_logs(posts(spark, [(1, 0, action("m", "u", "coupon"))]))
+    plan = alert_operators.window_profiles(alert_operators.device_actions(events))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode(sequence(") < plan.index("aggregate(")  # nodes above come first
