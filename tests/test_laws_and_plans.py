@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from emporia.operators import alerts as alert_operators
 from emporia.operators import ingest
-from emporia.plans import activity, activity_sql, orders, sales, sales_sql, search
+from emporia.plans import activity, alerts, activity_sql, orders, sales, sales_sql, search
 from emporia.session import shared_dir
 from tests.builders import action, posts
 from tests.compare import assert_same, spark_rows
@@ -238,3 +238,8 @@ def test_windows_that_cover_the_same_actions_are_profiled_once(spark):
     events = ingest.event_logs(posts(spark, [(1, 0, action("m", "u", "coupon"))]))
     plan = alert_operators.window_profiles(alert_operators.device_actions(events))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("explode(sequence(") < plan.index("aggregate(")  # nodes above come first
+
+
+def test_alert_windows_read_events_that_were_parsed_before(spark):
+    plan = alerts.coupon_alert_windows(spark, table_dir("sf0.01"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "from_json" not in plan
