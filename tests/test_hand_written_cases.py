@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from emporia.functions.parsing import plain_decimal, whole_number
+from emporia.functions.parsing import after_map, plain_decimal, whole_number
 from emporia.operators import activity, alerts, ingest, orders, sales, search, serving
 from emporia.sources.tables import accept_repeated_members
 from tests.builders import T0, action, entries, launch, line, order, posts, users
@@ -131,6 +132,15 @@ def test_unknown_users_are_dropped_and_counted(spark):
     assert sales.dropped_for_unknown_users(p, u).first()[0] == 1
 
 
+def test_wide_row_images_become_maps_in_time_that_grows_with_their_columns(spark):
+    # Made-up images of 3,000 columns: comparing all names with all others takes minutes.
+    images = spark.range(100).selectExpr("id", "transform(sequence(1, 3000), i -> struct(string(i) as name, string(i + id) as value)) as image")
+    whole = images.select("id", after_map(F.col("image")).alias("m")).where("size(m) = 3000 and m['7'] = id + 7")
+    assert whole.where("id = 1").count() == 1  # also starts what later runs find ready
+    start = time.monotonic()
+    assert whole.count() == 100 and time.monotonic() - start < 20
+
+
 def test_repeated_names_in_an_image_keep_the_last_value(spark):
     e = entries(spark, [(1, 0, "order_info", [order("1") + [{"name": "total_amount", "value": "99.00"}]])])
     assert str(orders.order_facts(orders.order_images(e)).first().total_amount) == "99.00"
