@@ -15,7 +15,7 @@ from emporia.llm.staging import staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no language, since they have no letter."""
+    """Drop documents in languages that no labelled document has, and those without a letter."""
     return language_id.in_known_language(docs, language_id.fit_languages(docs))
 
 

@@ -25,6 +25,9 @@ TEXTS_PER_LANGUAGE = 1000
 # Training reads a text in excerpts of so many characters, since texts to judge can be short.
 EXCERPT, EXCERPTS = 400, 5
 BITS, ORDERS = 16, (1, 2, 3)
+# A text is strange to its language if its n-grams are rarer than those of any labelled text of about its length.
+# Lengths are in letters and gaps; nothing is said about shorter texts, nor from fewer labelled texts than ENOUGH.
+LENGTHS, ENOUGH, MARGIN = (100, 200, 400, 800, 1600), 20, 1.2
 
 
 @dataclass
@@ -33,6 +36,8 @@ class LanguageModel:
     weights: np.ndarray  # n-gram bucket x language, IDF included
     bias: np.ndarray
     temperature: float
+    rarity: np.ndarray  # IDF of each n-gram bucket
+    limits: np.ndarray  # language x number of LENGTHS reached: the highest mean rarity of a text
 
 
 def grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +97,20 @@ def train(rows: list[tuple[str, str]], idf: np.ndarray, epochs: int = 3, alpha:
     truth = np.array([samples[j][1] for j in held])
     tried = np.geomspace(0.05, 20, 200)
     loss = [-np.log(softmax(logits / t)[np.arange(len(held)), truth] + 1e-12).mean() for t in tried]
-    return LanguageModel(languages, (w[:size] * idf[:, None] * 10).astype(np.float32), w[size], float(tried[np.argmin(loss)]))
+    limits = np.array([rarity_limits([text for text, own in rows if own == lang], idf) for lang in languages])
+    return LanguageModel(languages, (w[:size] * idf[:, None] * 10).astype(np.float32), w[size], float(tried[np.argmin(loss)]),
+                         idf.astype(np.float32), limits)
+
+
+def rarity_limits(texts: list[str], idf: np.ndarray) -> list[float]:
+    """How rare the n-grams of a text may be on average, by the number of LENGTHS that it reaches."""
+    found, starts = grams(texts)
+    sums = np.concatenate(([0], np.cumsum(idf[found].mean(axis=1))))
+    limits = [np.inf]
+    for length in LENGTHS:
+        at = starts[:-1][np.diff(starts) >= length]
+        limits.append(MARGIN * (sums[at + length] - sums[at]).max() / length if len(at) >= ENOUGH else limits[-1])
+    return limits
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -102,6 +120,11 @@ def softmax(x: np.ndarray) -> np.ndarray:
 
 def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """Language and calibrated probability of each text; ``und`` and 0 without any letter."""
+    return judge(model, texts)[:2]
+
+
+def judge(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """As :func:`predict`, and whether each text can be in that language at all, which is never so without any letter."""
     found, starts = grams([t or "" for t in texts])
     logits = np.empty((len(texts), len(model.languages)))
     counts = np.diff(starts) * len(ORDERS)
@@ -112,8 +135,10 @@ def predict(model: LanguageModel, texts: list[str | None]) -> tuple[list[str], n
     share = softmax(logits / model.temperature)
     best = share.argmax(axis=1)
     known = np.fromiter((any(map(str.isalpha, t or "")) for t in texts), bool, len(texts))
+    rarity = np.add.reduceat(sum(model.rarity[found[:, k]] for k in range(len(ORDERS))), starts[:-1], dtype=np.float64) / counts
+    usual = rarity <= model.limits[best, np.searchsorted(LENGTHS, np.diff(starts), "right")]
     return ([model.languages[b] if k else UNKNOWN for b, k in zip(best, known)],
-            np.where(known, share[np.arange(len(texts)), best], 0.0))
+            np.where(known, share[np.arange(len(texts)), best], 0.0), known & usual)
 
 
 def excerpts(text: Column) -> Column:
@@ -181,9 +206,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
 
 def in_known_language(docs: DataFrame, model: LanguageModel | None, above: float = 0.0) -> DataFrame:
-    """The documents whose language has a score ``above`` the limit, with all their columns; all without a model.
+    """The documents in a language that the model has learned, with all their columns; all without a model.
 
-    The default drops only texts without a letter: short clean texts can have low scores.
+    Texts without a letter are dropped, and so are those whose n-grams are
+    rarer than in any labelled text of the language that fits best. Texts too
+    short to tell stay. ``above`` can ask for a higher score besides.
     """
     if model is None:
         return docs
@@ -193,6 +220,6 @@ def in_known_language(docs: DataFrame, model: LanguageModel | None, above: float
         for batch in batches:
             texts = batch.column(text).to_pylist()
             for rows in slices(np.fromiter((len(t or "") for t in texts), np.int64, len(texts)), 4 << 20):
-                _, scores = predict(shared.value, texts[rows])
-                yield batch.slice(rows.start, rows.stop - rows.start).filter(pa.array(scores > above))
+                _, scores, fits = judge(shared.value, texts[rows])
+                yield batch.slice(rows.start, rows.stop - rows.start).filter(pa.array(fits & (scores > above)))
     return docs.mapInArrow(run, docs.schema)

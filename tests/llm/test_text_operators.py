@@ -227,6 +227,19 @@ def test_languages_are_learned_behind_a_common_header(spark):
     assert language_id.predict(model, [b * 5 for b in bodies.values()])[0] == list(bodies)
 
 
+def test_texts_in_languages_never_learned_are_dropped(spark):
+    # Made-up languages, each of 200 words from its own syllables; only the first two are ever labelled.
+    chance, syllables = random.Random(5), {"xx": "ka lo mi ten sur", "yy": "bri oth wen dax ul", None: "zhu qip vyj gnoc fee"}
+    words = {lang: ["".join(chance.choices(own.split(), k=chance.randint(1, 3))) for _ in range(200)] for lang, own in syllables.items()}
+    rows = [(i, " ".join(chance.choices(words[lang], k=n)), lang)
+            for i, (lang, n) in enumerate((lang, n) for lang in words for n in (1, 5, *[80] * 40, 300))]
+    rows += [(1000, "123 !?", "xx"), (1001, None, "yy")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = language_id.in_known_language(docs, language_id.fit_languages(docs)).collect()
+    expected = {i for i, text, lang in rows if i < 1000 and (lang or len(text) < 100)}
+    assert {r.doc_id for r in kept} == expected
+
+
 def test_fingerprints(spark, docs, texts):
     sign = spot_signatures.signatures
     got = by_id(docs.select("doc_id", sign(F.col("text")).alias("own"), spot_signatures.likeness(
